@@ -44,22 +44,15 @@ def exactly_one_object(text: Column | str) -> Column:
     brackets = F.regexp_replace(F.regexp_replace(t, _STRING_LITERAL, '""'), r"[^\[\]{}]", "")
     chars = F.split(brackets, "")
     n = F.size(chars)
-    walk = F.aggregate(
-        chars,
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("i"), F.lit(False).alias("early")),
-        lambda acc, c: F.struct(
-            (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["i"] + 1).alias("i"),
-            (
-                acc["early"]
-                | (
-                    ((acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)) <= 0)
-                    & ((acc["i"] + 1) < n)
-                )
-            ).alias("early"),
-        ),
-    )
-    return t.startswith("{") & t.endswith("}") & (n >= 2) & ~walk["early"] & (walk["d"] == 0)
+
+    def step(acc, c):
+        d = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
+        i = acc["i"] + 1
+        return F.struct(d.alias("d"), i.alias("i"), (acc["early"] | ((d <= 0) & (i < n))).alias("early"))
+
+    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("i"), F.lit(False).alias("early"))
+    closes_last = F.aggregate(chars, init, step, lambda acc: ~acc["early"] & (acc["d"] == 0))
+    return t.startswith("{") & t.endswith("}") & (n >= 2) & closes_last
 
 
 def parse_object(text: Column | str) -> Column:
@@ -161,12 +154,12 @@ def json_rows(
     return df.select(*others, F.inline(arr))
 
 
-def json_set(doc: Column, key: str, value: Column) -> Column:
-    """JSON text of the object ``doc`` (text or VARIANT) with ``key`` set to
-    ``value``, added or overwritten; every other field is kept."""
-    v = doc if _is_variant_expr(doc) else parse_object(doc)
-    m = variant_map(v)
-    kept = F.map_filter(m, lambda k, _x: k != F.lit(key))
+def json_set(doc: Column, key: str, value: Column, parsed: bool = False) -> Column:
+    """JSON text of the object ``doc`` with ``key`` set to ``value``, added or
+    overwritten; every other field is kept. ``doc`` is JSON text, or a
+    VARIANT already parsed with ``parse_object`` when ``parsed``."""
+    v = doc if parsed else parse_object(doc)
+    kept = F.map_filter(variant_map(v), lambda k, _x: k != F.lit(key))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant"))))
 
 
@@ -175,9 +168,3 @@ def json_wrap(doc: Column, under: str, **fields: Column) -> Column:
     object ``doc`` (a ``map<string,variant>`` column) with all its fields."""
     parts = [c.alias(name) for name, c in fields.items()] + [doc.alias(under)]
     return F.to_json(F.struct(*parts))
-
-
-def _is_variant_expr(c: Column) -> bool:
-    # Columns carry no type before analysis; callers pass text unless they
-    # built the column with parse_object or try_parse_json themselves.
-    return "parse_json" in str(c)

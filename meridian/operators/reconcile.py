@@ -35,7 +35,7 @@ def resolve(df: DataFrame, dim: DataFrame, ref: str, name: str, id_col: str, out
         .when(n == 1, F.col("_id").cast("string"))
         .when(n == 0, F.col(ref))
     )
-    return j.drop("_name", "_n", "_id").withColumn("n_matches", n).withColumn(out, resolved)
+    return j.withColumn("n_matches", n).withColumn(out, resolved).drop("_name", "_n", "_id")
 
 
 def unmatched(df: DataFrame, dim: DataFrame, ref: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def plan_changes(desired: DataFrame, actual: DataFrame, key: str, id_col: str, u
     j = desired.join(m, desired[key] == m["_name"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     action = F.when(n == 0, "create").when(n == 1, update).otherwise("ambiguous")
-    return j.drop("_name", "_n").withColumn("n_existing", n).withColumn("action", action).withColumnRenamed("_id", "existing_id")
+    return j.withColumn("n_existing", n).withColumn("action", action).withColumnRenamed("_id", "existing_id").drop("_name", "_n")
 
 
 def upsert(actual: DataFrame, desired: DataFrame, key: str, id_col: str, fields: Sequence[str]) -> DataFrame:

@@ -314,3 +314,9 @@ def housing_chart_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 HOUSING_CHART_JOB_SQL = f"WITH {CLEAN_CITIES_SQL} SELECT * FROM clean"
+
+
+def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch-based price quantile curve per state (rank error under 0.01%
+    of the state's rows), cheap at any scale."""
+    return D.approx_quantiles(clean_cities(spark, tables), "price", D.DEFAULT_PROBS, ["state_code"])
