@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON string literal, matched possessively so long strings cannot exhaust
-# the regex engine's stack.
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# A JSON string literal, written as an unrolled loop with possessive
+# quantifiers so long strings neither backtrack nor exhaust the regex stack.
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _col(c: Column | str) -> Column:
@@ -40,19 +40,24 @@ def exactly_one_object(text: Column | str) -> Column:
     literals, keeps only brackets, and requires the bracket depth to stay
     above zero until the final one.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    brackets = F.regexp_replace(F.regexp_replace(t, _STRING_LITERAL, '""'), r"[^\[\]{}]", "")
-    chars = F.split(brackets, "")
-    n = F.size(chars)
-
-    def step(acc, c):
-        d = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
-        i = acc["i"] + 1
-        return F.struct(d.alias("d"), i.alias("i"), (acc["early"] | ((d <= 0) & (i < n))).alias("early"))
-
-    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("i"), F.lit(False).alias("early"))
-    closes_last = F.aggregate(chars, init, step, lambda acc: ~acc["early"] & (acc["d"] == 0))
-    return t.startswith("{") & t.endswith("}") & (n >= 2) & closes_last
+    c = _col(text)
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    brackets = F.regexp_replace(F.regexp_replace(c, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
+
+    def step(acc, ch):
+        d = acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        return F.struct(
+            d.alias("d"),
+            (acc["zeros"] + F.when(d == 0, 1).otherwise(0)).alias("zeros"),
+            (acc["neg"] | (d < 0)).alias("neg"),
+        )
+
+    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros"), F.lit(False).alias("neg"))
+    # Depth returns to zero exactly once, at the last bracket, and never dips.
+    closes_last = F.aggregate(
+        F.split(brackets, ""), init, step, lambda acc: (acc["d"] == 0) & (acc["zeros"] == 1) & ~acc["neg"]
+    )
+    return t.startswith("{") & t.endswith("}") & closes_last
 
 
 def parse_object(text: Column | str) -> Column:

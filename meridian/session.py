@@ -46,27 +46,33 @@ def build_session(app: str = "meridian", master: str | None = None, **conf: str)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh private folder; a cluster session must name a shared
-    folder, since executors on other hosts cannot see a machine-local one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh private folder; a
+    cluster session must name a shared folder, since executors on other
+    hosts cannot see a machine-local one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not base:
-        base = sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="meridian-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
 
 
+# Session setting naming the sub-folder of the checkpoint root that holds this
+# package's checkpoints and tables; runs that must not share state (for
+# example repeated timing runs of a stream) set their own.
+WORKSPACE_CONF = "meridian.workspace"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint root, ``<root>/meridian/<parts...>``."""
-    return os.path.join(checkpoint_root(spark), "meridian", *parts)
+    """A folder under the shared checkpoint root:
+    ``<root>/<workspace, default "meridian">/<parts...>``."""
+    workspace = spark.conf.get(WORKSPACE_CONF, None) or "meridian"
+    return os.path.join(checkpoint_root(spark), workspace, *parts)
 
 
 def input_tag(*paths: str) -> str:

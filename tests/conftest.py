@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -23,10 +24,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
-    # Tests get a private checkpoint folder when the session names none.
     session = build_session("meridian-tests", master="local[*]", **conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meridian-tests-"))
+    # Tests get a private checkpoint folder when the session names none, and
+    # their own workspace under it either way.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meridian-tests-"))
+    session.conf.set("meridian.workspace", "tests-" + uuid.uuid4().hex[:12])
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
