@@ -25,7 +25,7 @@ UPPER_BAND, LOWER_BAND = ">=300K", "< 300K"
 HIST_BINS = 20
 
 # The clean city view, as SQL over the raw table.
-CLEAN_CITIES_SQL = """
+CLEAN_CITIES_CTE = """
 clean AS (
   SELECT rank_2014 AS rank, city, state, state_code,
          population_2014 AS population, median_price_2015 AS price
@@ -70,7 +70,7 @@ def city_row_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 CITY_ROW_COUNTS_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT (SELECT count(*) FROM city_prices)::BIGINT AS rows_raw,
        (SELECT count(*) FROM clean)::BIGINT AS rows_clean"""
 
@@ -132,7 +132,7 @@ def city_state_prices(spark: SparkSession, tables: str) -> DataFrame:
     return state_prices(clean_cities(spark, tables))
 
 
-CITY_STATE_PRICES_SQL = f"WITH {CLEAN_CITIES_SQL} SELECT state_code, price FROM clean"
+CITY_STATE_PRICES_SQL = f"WITH {CLEAN_CITIES_CTE} SELECT state_code, price FROM clean"
 
 
 def state_price_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,7 +141,7 @@ def state_price_map(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STATE_PRICE_MAP_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT state_code, count(*)::BIGINT AS n, avg(price) AS mean_price FROM clean GROUP BY state_code"""
 
 
@@ -152,7 +152,7 @@ def top_priced_cities(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TOP_PRICED_CITIES_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT city, population / 1000.0 AS population_thousands, price FROM clean
 ORDER BY price DESC, city ASC, population_thousands ASC LIMIT 10"""
 
@@ -163,7 +163,7 @@ def washington_city_populations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 WASHINGTON_CITY_POPULATIONS_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT city, population FROM clean WHERE state_code = 'WA'"""
 
 
@@ -191,7 +191,7 @@ FROM f JOIN {source} v ON f.{group} IS NOT DISTINCT FROM v.{group}
 GROUP BY f.{group}"""
 
 
-PRICE_BOX_STATS_SQL = f"WITH {CLEAN_CITIES_SQL}, {box_stats_sql('clean', 'state_code', 'price')}"
+PRICE_BOX_STATS_SQL = f"WITH {CLEAN_CITIES_CTE}, {box_stats_sql('clean', 'state_code', 'price')}"
 
 
 def price_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,7 +213,7 @@ SELECT {group}, bin, lo + bin * ((hi - lo) / {bins}) AS bin_low,
 FROM b GROUP BY {group}, bin, lo, hi"""
 
 
-PRICE_HISTOGRAM_SQL = f"WITH {CLEAN_CITIES_SQL}, {histogram_sql('clean', 'state_code', 'price')}"
+PRICE_HISTOGRAM_SQL = f"WITH {CLEAN_CITIES_CTE}, {histogram_sql('clean', 'state_code', 'price')}"
 
 
 def price_quantiles_300(spark: SparkSession, tables: str) -> DataFrame:
@@ -222,7 +222,7 @@ def price_quantiles_300(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PRICE_QUANTILES_300_SQL = f"""
-WITH {CLEAN_CITIES_SQL},
+WITH {CLEAN_CITIES_CTE},
 q AS (SELECT state_code, quantile_cont(price, {PROBS_SQL}) AS qs FROM clean WHERE price >= 300 GROUP BY state_code)
 SELECT state_code, ({PROBS_SQL})[i] AS p, qs[i] AS value FROM q, range(1, 22) t(i)"""
 
@@ -239,7 +239,7 @@ def price_band_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PRICE_BAND_ROWS_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT state_code, CASE WHEN price >= 300 THEN '>=300K' WHEN price < 300 THEN '< 300K' END AS category, price
 FROM clean ORDER BY price DESC"""
 
@@ -250,7 +250,7 @@ def price_band_qq(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PRICE_BAND_QQ_SQL = f"""
-WITH {CLEAN_CITIES_SQL},
+WITH {CLEAN_CITIES_CTE},
 q AS (SELECT quantile_cont(price, {PROBS_SQL}) FILTER (WHERE price >= 300) AS qa,
              quantile_cont(price, {PROBS_SQL}) FILTER (WHERE price < 300) AS qb FROM clean)
 SELECT ({PROBS_SQL})[i] AS p, qa[i] AS value_a, qb[i] AS value_b FROM q, range(1, 22) t(i)"""
@@ -262,7 +262,7 @@ def state_population_share(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STATE_POPULATION_SHARE_SQL = f"""
-WITH {CLEAN_CITIES_SQL},
+WITH {CLEAN_CITIES_CTE},
 g AS (SELECT state_code, sum(population)::BIGINT AS total FROM clean GROUP BY state_code)
 SELECT state_code, total,
        CASE WHEN sum(total) OVER () = 0 THEN NULL ELSE total / sum(total) OVER () END AS share
@@ -313,7 +313,7 @@ def housing_chart_job(spark: SparkSession, tables: str) -> DataFrame:
     return view
 
 
-HOUSING_CHART_JOB_SQL = f"WITH {CLEAN_CITIES_SQL} SELECT * FROM clean"
+HOUSING_CHART_JOB_SQL = f"WITH {CLEAN_CITIES_CTE} SELECT * FROM clean"
 
 
 def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import distributions as D
 from meridian.operators import regression as M
-from meridian.plans.housing import CLEAN_CITIES_SQL, clean_cities, city_row_counts
+from meridian.plans.housing import CLEAN_CITIES_CTE, clean_cities, city_row_counts
 from meridian.session import input_tag, work_dir
 
 PENALTIES = (0.0, 100.0)
@@ -38,7 +38,7 @@ def population_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 POPULATION_FEATURES_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT population, price AS label, [population::DOUBLE] AS features FROM clean"""
 
 
@@ -49,7 +49,7 @@ def loglog_density(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LOGLOG_DENSITY_SQL = f"""
-WITH {CLEAN_CITIES_SQL}
+WITH {CLEAN_CITIES_CTE}
 SELECT least(floor((log10(population) - log10(100000)) / (log10(10000000) - log10(100000)) * 20), 19)::INTEGER AS x_bin,
        least(floor((log10(price) - log10(50)) / (log10(1000) - log10(50)) * 20), 19)::INTEGER AS y_bin,
        count(*)::BIGINT AS n
@@ -60,7 +60,7 @@ GROUP BY ALL"""
 
 def _fits_sql(penalties: str) -> str:
     return f"""
-WITH {CLEAN_CITIES_SQL},
+WITH {CLEAN_CITIES_CTE},
 st AS (SELECT count(*)::BIGINT AS n, avg(population::DOUBLE) AS mx, avg(price) AS my,
               regr_slope(price, population::DOUBLE) AS s, stddev_pop(price) AS sy FROM clean),
 fit AS (
