@@ -136,11 +136,21 @@ def group_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str = "n_
     return df.groupBy(*keys).agg(F.count_distinct(_q(col)).alias(name))
 
 
-def sort(df: DataFrame, by: str | Sequence[str], descending: bool = False) -> DataFrame:
+def sort(df: DataFrame, by: str | Sequence[str], descending: bool = False, spread: bool = False) -> DataFrame:
     """Global sort (range-partitioned, spills to disk). Ascending puts nulls
-    first, descending puts them last."""
+    first, descending puts them last.
+
+    With ``spread``, a hash of the whole row is added as the last sort key.
+    Range partitioning keeps equal keys together, so a key value (or null)
+    held by a large share of rows would land in one task; the hash splits
+    such runs across partitions while the order by ``by`` is unchanged (the
+    order among equal keys is then arbitrary but stable).
+    """
     cols = [by] if isinstance(by, str) else list(by)
-    return df.orderBy(*[(_q(c).desc_nulls_last() if descending else _q(c).asc_nulls_first()) for c in cols])
+    keys = [(_q(c).desc_nulls_last() if descending else _q(c).asc_nulls_first()) for c in cols]
+    if spread:
+        keys.append(F.xxhash64(*[_q(c) for c in df.columns]).asc())
+    return df.orderBy(*keys)
 
 
 def first_n(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def any_cities_priced_at_least(clean: DataFrame, cut: float = PRICE_CUT, n: int
 
 def price_bands(clean: DataFrame, cut: float = PRICE_CUT) -> DataFrame:
     rows = clean.select("state_code", band("price", cut, UPPER_BAND, LOWER_BAND).alias("category"), "price")
-    return R.sort(rows, "price", descending=True)
+    return R.sort(rows, "price", descending=True, spread=True)
 
 
 def band_qq(clean: DataFrame, cut: float = PRICE_CUT) -> DataFrame:

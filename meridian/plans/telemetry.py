@@ -78,7 +78,7 @@ def charged_devices_by_co2(spark: SparkSession, tables: str) -> DataFrame:
     """Battery, CO2 and name of readings with battery above 6, CO2 ascending
     (null first)."""
     charged = R.where_above(readings(spark, tables), "battery_level", CHARGED_BATTERY)
-    return R.sort(R.project(charged, ["battery_level", "c02_level", "device_name"]), "c02_level")
+    return R.sort(R.project(charged, ["battery_level", "c02_level", "device_name"]), "c02_level", spread=True)
 
 
 CHARGED_DEVICES_BY_CO2_SQL = """
@@ -114,7 +114,7 @@ def high_co2(df: DataFrame) -> DataFrame:
 
 def high_co2_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Country and CO2 of hot-and-humid readings above 1400 ppm, highest first."""
-    return R.sort(high_co2(readings(spark, tables)).select("cca3", "c02_level"), "c02_level", descending=True)
+    return R.sort(high_co2(readings(spark, tables)).select("cca3", "c02_level"), "c02_level", descending=True, spread=True)
 
 
 HIGH_CO2_READINGS_SQL = f"SELECT cca3, c02_level FROM ({HOT_SQL}) WHERE c02_level > 1400 ORDER BY c02_level DESC"
