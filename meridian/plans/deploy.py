@@ -62,34 +62,53 @@ def usable_cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
     return cluster_candidates(spark, tables).where(F.col("reason").isNull())
 
 
-def cluster_plan(spark: SparkSession, tables: str) -> DataFrame:
-    specs = usable_cluster_specs(spark, tables)
-    planned = C.plan_changes(specs, cluster_listing(spark, tables), "cluster_name", "cluster_id", update="edit")
+def _plan_clusters(usable: DataFrame, listing: DataFrame) -> DataFrame:
+    planned = C.plan_changes(usable, listing, "cluster_name", "cluster_id", update="edit")
     return planned.withColumn("cluster_id", F.when(F.col("action") == "edit", F.col("existing_id")))
 
 
+def cluster_plan(spark: SparkSession, tables: str) -> DataFrame:
+    return _plan_clusters(usable_cluster_specs(spark, tables), cluster_listing(spark, tables))
+
+
 def cluster_deploy_plan(spark: SparkSession, tables: str) -> DataFrame:
     """(path, cluster_name, n_existing, action, cluster_id) per usable spec."""
     return cluster_plan(spark, tables).select("path", "cluster_name", "n_existing", "action", "cluster_id")
 
 
+def _edit_payloads(plan: DataFrame) -> DataFrame:
+    edits = plan.where(F.col("action") == "edit")
+    return edits.select("cluster_id", "cluster_name", json_set(F.col("doc"), "cluster_id", F.col("cluster_id"), parsed=True).alias("payload"))
+
+
 def cluster_edit_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Edit requests: each spec document with the existing cluster id set."""
-    edits = cluster_plan(spark, tables).where(F.col("action") == "edit")
-    return edits.select("cluster_id", "cluster_name", json_set(F.col("doc"), "cluster_id", F.col("cluster_id"), parsed=True).alias("payload"))
+    return _edit_payloads(cluster_plan(spark, tables))
 
 
 def run_cluster_deploy(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Plan cluster deployment and write the plan, the quarantine, the edit
-    payloads and the create payloads (the spec unchanged) under ``out_dir``."""
+    payloads and the create payloads (the spec unchanged) under ``out_dir``.
+
+    The parsed specs (one row per spec file, bounded by the repository, not
+    the data) are kept for the run so the four outputs parse them once.
+    """
     out_dir = out_dir or work_dir(spark, "cluster_deploy", input_tag(tables))
-    quarantine = cluster_candidates(spark, tables).where(F.col("reason").isNotNull())
-    quarantine.select("path", "reason", "content").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    plan = cluster_plan(spark, tables)
-    plan.select("path", "cluster_name", "n_existing", "action", "cluster_id").write.mode("overwrite").parquet(os.path.join(out_dir, "plan"))
-    cluster_edit_payloads(spark, tables).write.mode("overwrite").parquet(os.path.join(out_dir, "edit_payloads"))
-    creates = plan.where(F.col("action") == "create").select("path", "cluster_name", F.to_json(F.col("doc")).alias("payload"))
-    creates.write.mode("overwrite").parquet(os.path.join(out_dir, "create_payloads"))
+    candidates = cluster_candidates(spark, tables).persist()
+    try:
+        candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "quarantine")
+        )
+        plan = _plan_clusters(candidates.where(F.col("reason").isNull()), cluster_listing(spark, tables)).persist()
+        plan.select("path", "cluster_name", "n_existing", "action", "cluster_id").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "plan")
+        )
+        _edit_payloads(plan).write.mode("overwrite").parquet(os.path.join(out_dir, "edit_payloads"))
+        creates = plan.where(F.col("action") == "create").select("path", "cluster_name", F.to_json(F.col("doc")).alias("payload"))
+        creates.write.mode("overwrite").parquet(os.path.join(out_dir, "create_payloads"))
+        plan.unpersist()
+    finally:
+        candidates.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "plan"))
 
 
@@ -141,13 +160,17 @@ def job_candidates(spark: SparkSession, tables: str) -> DataFrame:
     return specs.withColumn("reason", _quarantine_reason("name"))
 
 
-def job_plan(spark: SparkSession, tables: str) -> DataFrame:
-    usable = job_candidates(spark, tables).where(F.col("reason").isNull())
-    resolved = C.resolve(usable, cluster_listing(spark, tables), "cluster_ref", "cluster_name", "cluster_id", out="cluster_id")
-    jobs = job_listing(spark, tables).select("job_id", F.col("settings.name").alias("job_name"))
+def _job_plan_from(candidates: DataFrame, clusters: DataFrame, jobs_listing: DataFrame) -> DataFrame:
+    usable = candidates.where(F.col("reason").isNull())
+    resolved = C.resolve(usable, clusters, "cluster_ref", "cluster_name", "cluster_id", out="cluster_id")
+    jobs = jobs_listing.select("job_id", F.col("settings.name").alias("job_name"))
     return _plan_jobs(resolved, jobs)
 
 
+def job_plan(spark: SparkSession, tables: str) -> DataFrame:
+    return _job_plan_from(job_candidates(spark, tables), cluster_listing(spark, tables), job_listing(spark, tables))
+
+
 def _plan_jobs(specs: DataFrame, jobs: DataFrame) -> DataFrame:
     m = C.key_matches(jobs, "job_name", "job_id")
     j = specs.join(m, specs["name"] == m["_name"], "left")
@@ -165,10 +188,8 @@ def job_deploy_plan(spark: SparkSession, tables: str) -> DataFrame:
     return job_plan(spark, tables).select(*JOB_PLAN_COLUMNS)
 
 
-def job_reset_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Reset requests: {"job_id": id, "new_settings": spec} with the cluster
-    reference swapped for the id when exactly one cluster carries it."""
-    resets = job_plan(spark, tables).where(F.col("action") == "reset")
+def _reset_payloads(plan: DataFrame) -> DataFrame:
+    resets = plan.where(F.col("action") == "reset")
     doc = variant_map(F.col("doc"))
     swapped = F.map_concat(
         F.map_filter(doc, lambda k, _v: k != F.lit("existing_cluster_id")),
@@ -178,16 +199,31 @@ def job_reset_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return resets.select("job_id", "name", json_wrap(settings, "new_settings", job_id=F.col("job_id")).alias("payload"))
 
 
+def job_reset_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    """Reset requests: {"job_id": id, "new_settings": spec} with the cluster
+    reference swapped for the id when exactly one cluster carries it."""
+    return _reset_payloads(job_plan(spark, tables))
+
+
 def run_job_deploy(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Plan job deployment and write the plan, the quarantine, the dangling
-    cluster references and the reset payloads under ``out_dir``."""
+    cluster references and the reset payloads under ``out_dir``; the parsed
+    specs are kept for the run so they are parsed once."""
     out_dir = out_dir or work_dir(spark, "job_deploy", input_tag(tables))
-    job_candidates(spark, tables).where(F.col("reason").isNotNull()).select("path", "reason", "content").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "quarantine"))
-    dangling_cluster_refs(spark, tables).write.mode("overwrite").parquet(os.path.join(out_dir, "dangling_cluster_refs"))
-    job_reset_payloads(spark, tables).write.mode("overwrite").parquet(os.path.join(out_dir, "reset_payloads"))
-    job_deploy_plan(spark, tables).write.mode("overwrite").parquet(os.path.join(out_dir, "plan"))
+    clusters = cluster_listing(spark, tables)
+    candidates = job_candidates(spark, tables).persist()
+    try:
+        candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "quarantine")
+        )
+        dangling = C.unmatched(candidates.where(F.col("parse_ok")), clusters, "cluster_ref", "cluster_name")
+        dangling.select("path", "name", "cluster_ref").write.mode("overwrite").parquet(os.path.join(out_dir, "dangling_cluster_refs"))
+        plan = _job_plan_from(candidates, clusters, job_listing(spark, tables)).persist()
+        _reset_payloads(plan).write.mode("overwrite").parquet(os.path.join(out_dir, "reset_payloads"))
+        plan.select(*JOB_PLAN_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "plan"))
+        plan.unpersist()
+    finally:
+        candidates.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "plan"))
 
 
