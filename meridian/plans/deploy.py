@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import classify_suffix, file_name, json_set, json_wrap, project, rebase, variant_map
@@ -35,9 +35,13 @@ def job_listing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _with_name_counts(specs: DataFrame, name: str) -> DataFrame:
-    """Add ``name_count``: files of the same kind carrying the same string name."""
-    w = Window.partitionBy(name)
-    return specs.withColumn("name_count", F.when(F.col(name).isNotNull(), F.count(F.lit(1)).over(w)))
+    """Add ``name_count``: spec files of the same kind carrying the same string
+    name. Counted by an aggregate joined back on the name, so files without a
+    name never gather in one task."""
+    counts = specs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_nc_name")).agg(
+        F.count(F.lit(1)).alias("name_count")
+    )
+    return specs.join(counts, specs[name] == counts["_nc_name"], "left").drop("_nc_name")
 
 
 def _quarantine_reason(name: str):

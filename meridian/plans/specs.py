@@ -9,7 +9,7 @@ verbatim wherever a document is re-sent (see ``deploy``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.json import json_boolean, json_kind, json_string, json_string_map, json_whole, parse_object, variant_map
@@ -135,7 +135,9 @@ def validated(files: DataFrame, kind: str) -> DataFrame:
         json_kind(d, name_field).alias("_nk"),
         _bad_type(d, kinds).alias("_bad"),
     )
-    dup = F.count(F.lit(1)).over(Window.partitionBy("kind", "name"))
+    counts = named.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("_dn")).agg(F.count(F.lit(1)).alias("_dup"))
+    named = named.join(counts, named["name"] == counts["_dn"], "left")
+    dup = F.coalesce(F.col("_dup"), F.lit(0))
     status = (
         F.when(d.isNull(), "unparsable")
         .when(F.col("_nk").isNull() | (F.col("_nk") == "null"), "missing_name")

@@ -98,3 +98,15 @@ def test_notebook_folders_parents_first(spark, scratch):
     plan = deploy.notebook_plan(spark, tables, "/Shared")
     folders = [r.folder for r in deploy.target_folders(plan).orderBy("depth", "folder").collect()]
     assert folders == ["/Shared", "/Shared/p", "/Shared/p/notebooks", "/Shared/p/notebooks/a", "/Shared/p/notebooks/a/b"]
+
+
+def test_json_field_and_array_rows(spark):
+    # Made-up cluster listing documents.
+    listing = json.dumps({"clusters": [{"cluster_id": "1", "cluster_name": "a"}, {"cluster_id": "2", "cluster_name": "b"}]})
+    df = spark.createDataFrame([(listing,)], "doc string")
+    from meridian.functions import json_field, json_rows
+
+    assert df.select(json_field("doc", "$.clusters[1].cluster_name")).first()[0] == "b"
+    assert df.select(json_field("doc", "$.missing")).first()[0] is None
+    rows = json_rows(df, "doc", "clusters", "cluster_id string, cluster_name string", where=lambda c: c["cluster_name"] != "a")
+    assert [tuple(r) for r in rows.collect()] == [("2", "b")]
