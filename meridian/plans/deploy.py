@@ -421,3 +421,37 @@ INIT_SCRIPT_DEPLOY_JOB_SQL = r"""
 WITH s AS (SELECT path, length, string_split(regexp_replace(path, '^\./', ''), '/') AS segs
            FROM repo_files WHERE contains(path, '/init-scripts/'))
 SELECT path, segs[1] AS project, 'dbfs:/init-scripts/' || segs[1] || '/' || segs[len(segs)] AS target_path, length FROM s"""
+
+
+# --- drift between specs and running clusters ----------------------------------
+
+
+def cluster_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For every existing cluster a usable spec manages, each field whose
+    spec value differs from the listing (null-safe): the changes an edit
+    would make. One row per (cluster_id, field) with both values as text."""
+    specs = usable_cluster_specs(spark, tables).select("cluster_name", *[F.col(f).alias(f"s_{f}") for f in SPEC_FIELDS])
+    listing = cluster_listing(spark, tables).select("cluster_id", "cluster_name", *SPEC_FIELDS)
+    both = listing.join(specs, "cluster_name")
+    pairs = F.array(*[
+        F.struct(
+            F.lit(f).alias("field"),
+            F.col(f"s_{f}").cast("string").alias("spec_value"),
+            F.col(f).cast("string").alias("listing_value"),
+            (~F.col(f"s_{f}").eqNullSafe(F.col(f))).alias("differs"),
+        )
+        for f in SPEC_FIELDS
+    ])
+    return both.select("cluster_id", "cluster_name", F.inline(pairs)).where("differs").drop("differs")
+
+
+CLUSTER_DRIFT_REPORT_SQL = f"""
+WITH {_CLUSTER_SPECS_SQL},
+b AS (SELECT l.cluster_id, l.cluster_name, l.spark_version AS lv, l.node_type_id AS ln, l.num_workers AS lw,
+             l.autotermination_minutes AS la, cu.spark_version AS sv, cu.node_type_id AS sn, cu.num_workers AS sw,
+             cu.autotermination_minutes AS sa
+      FROM cluster_listing l JOIN cu USING (cluster_name))
+SELECT cluster_id, cluster_name, 'spark_version' AS field, sv AS spec_value, lv AS listing_value FROM b WHERE sv IS DISTINCT FROM lv
+UNION ALL SELECT cluster_id, cluster_name, 'node_type_id', sn, ln FROM b WHERE sn IS DISTINCT FROM ln
+UNION ALL SELECT cluster_id, cluster_name, 'num_workers', sw::VARCHAR, lw::VARCHAR FROM b WHERE sw IS DISTINCT FROM lw
+UNION ALL SELECT cluster_id, cluster_name, 'autotermination_minutes', sa::VARCHAR, la::VARCHAR FROM b WHERE sa IS DISTINCT FROM la"""
