@@ -31,6 +31,30 @@ DEFAULT_CONF = {
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+MB = 1 << 20
+
+
+def scale_settings(
+    input_bytes: int, cores: int, target_partition_mb: int = 256, max_shuffle_partitions: int = 100_000
+) -> dict[str, str]:
+    """Settings sized to the input: scan splits of about ``target_partition_mb``
+    (a 100 TB input runs as ~400k scan tasks, not millions), shuffle
+    partitions of the same size for a full shuffle of the input but capped,
+    since map x reduce shuffle blocks grow quadratically; adaptive execution
+    coalesces the partitions that partial aggregation leaves small and splits
+    skewed ones. Streams get RocksDB state with changelog checkpoints."""
+    partitions = min(max_shuffle_partitions, max(2 * cores, -(-input_bytes // (target_partition_mb * MB))))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_mb * MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_mb * MB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(app: str = "meridian", master: str | None = None, **conf: str) -> SparkSession:
     """Create or get a session with the package defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app)
