@@ -14,4 +14,4 @@ Everything runs on Spark; only model coefficients, global scalars such as a
 histogram range, and bounded previews ever reach the driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

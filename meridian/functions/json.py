@@ -73,23 +73,17 @@ def json_type(v: Column, field: str | None = None) -> Column:
 
 
 def json_kind(v: Column, field: str | None = None) -> Column:
-    """JSON kind of a field: ``integer`` (a number with a whole value),
-    ``number``, ``string``, ``boolean``, ``null``, ``object`` or ``array``;
-    SQL null when the field is absent."""
+    """JSON kind of a field: ``integer`` (a number written without a fraction:
+    ``7`` or ``7.0``, but not ``7.5`` or ``7e0``), ``number``, ``string``,
+    ``boolean``, ``null``, ``object`` or ``array``; SQL null when absent."""
     t = json_type(v, field)
-    as_double = F.try_variant_get(v, _vpath(field), "double")
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", "null")
         .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(
-            t.isin("DOUBLE", "FLOAT") & ~F.isnan(as_double) & (as_double == F.round(as_double)),
-            "integer",
-        )
+        .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"), "integer")
+        .when(t == "VOID", "null")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
+        .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
         .otherwise("other")
