@@ -21,6 +21,7 @@ from meridian.functions.json import json_kind, json_string
 from meridian.operators import reconcile as C
 from meridian.plans.specs import cluster_specs, job_specs, repo_files, spec_files
 from meridian.session import input_tag, work_dir
+from meridian.sinks import write_all
 from meridian.sources import read_table
 
 INIT_SCRIPT_ROOT = "dbfs:/init-scripts"
@@ -100,16 +101,14 @@ def run_cluster_deploy(spark: SparkSession, tables: str, out_dir: str | None = N
     out_dir = out_dir or work_dir(spark, "cluster_deploy", input_tag(tables))
     candidates = cluster_candidates(spark, tables).persist()
     try:
-        candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine")
-        )
         plan = _plan_clusters(candidates.where(F.col("reason").isNull()), cluster_listing(spark, tables)).persist()
-        plan.select("path", "cluster_name", "n_existing", "action", "cluster_id").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "plan")
-        )
-        _edit_payloads(plan).write.mode("overwrite").parquet(os.path.join(out_dir, "edit_payloads"))
         creates = plan.where(F.col("action") == "create").select("path", "cluster_name", F.to_json(F.col("doc")).alias("payload"))
-        creates.write.mode("overwrite").parquet(os.path.join(out_dir, "create_payloads"))
+        write_all({
+            os.path.join(out_dir, "quarantine"): candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content"),
+            os.path.join(out_dir, "plan"): plan.select("path", "cluster_name", "n_existing", "action", "cluster_id"),
+            os.path.join(out_dir, "edit_payloads"): _edit_payloads(plan),
+            os.path.join(out_dir, "create_payloads"): creates,
+        })
         plan.unpersist()
     finally:
         candidates.unpersist()
@@ -217,14 +216,14 @@ def run_job_deploy(spark: SparkSession, tables: str, out_dir: str | None = None)
     clusters = cluster_listing(spark, tables)
     candidates = job_candidates(spark, tables).persist()
     try:
-        candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine")
-        )
         dangling = C.unmatched(candidates.where(F.col("parse_ok")), clusters, "cluster_ref", "cluster_name")
-        dangling.select("path", "name", "cluster_ref").write.mode("overwrite").parquet(os.path.join(out_dir, "dangling_cluster_refs"))
         plan = _job_plan_from(candidates, clusters, job_listing(spark, tables)).persist()
-        _reset_payloads(plan).write.mode("overwrite").parquet(os.path.join(out_dir, "reset_payloads"))
-        plan.select(*JOB_PLAN_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "plan"))
+        write_all({
+            os.path.join(out_dir, "quarantine"): candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content"),
+            os.path.join(out_dir, "dangling_cluster_refs"): dangling.select("path", "name", "cluster_ref"),
+            os.path.join(out_dir, "reset_payloads"): _reset_payloads(plan),
+            os.path.join(out_dir, "plan"): plan.select(*JOB_PLAN_COLUMNS),
+        })
         plan.unpersist()
     finally:
         candidates.unpersist()

@@ -18,6 +18,7 @@ from meridian.functions import band, scale
 from meridian.operators import distributions as D
 from meridian.operators import relational as R
 from meridian.session import input_tag, work_dir
+from meridian.sinks import write_all
 from meridian.sources import CITY_COLUMNS, cached, read_table
 
 PRICE_CUT = 300.0  # thousands of dollars
@@ -299,11 +300,9 @@ def run_housing_charts(
     counts = {"rows_raw": counts_row["rows_raw"], "rows_clean": counts_row["rows_clean"]}
     clean = clean_cities(spark, tables)
     clean.createOrReplaceTempView(view)
-    charts = {}
     with cached(spark.table(view)) as rows:
-        for name, build in CHARTS.items():
-            charts[name] = build(rows)
-            charts[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        charts = {name: build(rows) for name, build in CHARTS.items()}
+        write_all({os.path.join(out_dir, name): frame for name, frame in charts.items()})
     return spark.table(view), charts, counts
 
 

@@ -20,6 +20,7 @@ from meridian.operators import relational as R
 from meridian.operators import state as S
 from meridian.plans.housing import box_stats_sql, histogram_sql
 from meridian.session import input_tag, work_dir
+from meridian.sinks import write_all
 from meridian.sources import READING_FIELDS, READING_SCHEMA, bind_schema, read_table
 
 HOT_TEMP, HOT_HUMIDITY = 30, 70
@@ -298,8 +299,7 @@ def run_telemetry_report(spark: SparkSession, tables: str, out_dir: str | None =
             "n_devices", 100, [F.col("cca3").asc_nulls_first()],
         ),
     }
-    for name, frame in results.items():
-        frame.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    write_all({os.path.join(out_dir, name): frame for name, frame in results.items()})
     return hot, small
 
 
