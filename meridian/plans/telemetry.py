@@ -185,13 +185,18 @@ def merge_device_state(spark: SparkSession, state_path: str, incoming: DataFrame
     """Merge per-device states into the snapshot table at ``state_path``."""
     from meridian.streaming.tables import SnapshotTable
 
+    columns = ["device_id", "last_timestamp", *STATE_VALUES, "n_readings"]
     table = SnapshotTable(spark, state_path)
     stored = table.read()
     if stored is None:
-        merged = incoming
-    else:
-        merged = S.merge_latest(stored, incoming, "device_id", "last_timestamp", STATE_VALUES, "n_readings", accumulate)
-    return table.write(merged.select("device_id", "last_timestamp", *STATE_VALUES, "n_readings"))
+        return table.write(incoming.select(*columns))
+    merged = S.merge_latest(stored, incoming, "device_id", "last_timestamp", STATE_VALUES, "n_readings", accumulate).select(*columns)
+    # A merge keeps every stored device and yields one row per device, so it
+    # changed nothing exactly when no merged row is missing from the stored
+    # table; then no new version is written.
+    if merged.exceptAll(stored.select(*columns)).isEmpty():
+        return stored.select(*columns)
+    return table.write(merged)
 
 
 DEVICE_LATEST_STATE_SQL = """
