@@ -31,18 +31,13 @@ def _vpath(field: str | None) -> str:
     return "$" + "".join(f"['{part}']" for part in field.split("."))
 
 
-def exactly_one_object(text: Column | str) -> Column:
-    """True when the text, ignoring surrounding white space, starts with ``{``
-    and its first top-level value closes at the last character.
+# Innermost-pair deletions tried before falling back to a bracket walk.
+_PAIR_PASSES = 8
 
-    ``try_parse_json`` reads the first value and ignores anything after it, so
-    this check rejects ``{...} x`` and ``{...}{...}``. It strips string
-    literals, keeps only brackets, and requires the bracket depth to stay
-    above zero until the final one.
-    """
-    c = _col(text)
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    brackets = F.regexp_replace(F.regexp_replace(c, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
+
+def _bracket_walk(brackets: Column) -> Column:
+    """True when the bracket string's depth returns to zero exactly once, at
+    its end, and never dips below zero (one character at a time)."""
 
     def step(acc, ch):
         d = acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
@@ -53,11 +48,39 @@ def exactly_one_object(text: Column | str) -> Column:
         )
 
     init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros"), F.lit(False).alias("neg"))
-    # Depth returns to zero exactly once, at the last bracket, and never dips.
-    closes_last = F.aggregate(
+    return F.aggregate(
         F.split(brackets, ""), init, step, lambda acc: (acc["d"] == 0) & (acc["zeros"] == 1) & ~acc["neg"]
     )
-    return t.startswith("{") & t.endswith("}") & closes_last
+
+
+def exactly_one_object(text: Column | str) -> Column:
+    """True when the text, ignoring surrounding white space, starts with ``{``
+    and its first top-level value closes at the last character.
+
+    ``try_parse_json`` reads the first value and ignores anything after it, so
+    this check rejects ``{...} x`` and ``{...}{...}``. A flat object, the
+    common case, has exactly two bracket characters, the first and the last,
+    which a character count settles without any regex. Otherwise string
+    literals are removed and only brackets kept: a single object is then
+    ``{`` + X + ``}`` with X balanced. X is reduced by deleting innermost
+    ``{}``/``[]`` pairs with a few regex passes; only nesting deeper than
+    that falls back to a per-character walk.
+    """
+    c = _col(text)
+    t = F.trim(c, F.lit(" \t\n\r"))
+    n_brackets = F.length(c) - F.length(F.translate(c, "{}[]", ""))
+    brackets = F.regexp_replace(F.regexp_replace(c, _STRING_LITERAL, ""), r"[^\[\]{}]+", "")
+    inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
+    reduced = inner
+    for _ in range(_PAIR_PASSES):
+        reduced = F.regexp_replace(reduced, r"\{\}|\[\]", "")
+    nested = brackets.startswith("{") & brackets.endswith("}") & (
+        F.when(inner == "", F.lit(True))
+        .when(reduced == "", F.lit(True))
+        .when(~reduced.rlike(r"\{\}|\[\]"), F.lit(False))
+        .otherwise(_bracket_walk(brackets))
+    )
+    return t.startswith("{") & t.endswith("}") & F.when(n_brackets == 2, F.lit(True)).otherwise(nested)
 
 
 def parse_object(text: Column | str) -> Column:
@@ -80,7 +103,7 @@ def json_kind(v: Column, field: str | None = None) -> Column:
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
-        .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"), "integer")
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (t.startswith("DECIMAL(") & t.endswith(",0)")), "integer")
         .when(t == "VOID", "null")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
         .when(t == "BOOLEAN", "boolean")
