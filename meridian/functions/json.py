@@ -19,6 +19,19 @@ from pyspark.sql import types as T
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+def computed(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
+    """``df``'s ``keep`` columns beside the named expressions ``exprs``,
+    computed once per row.
+
+    The expressions are emitted through a one-element ``inline`` generator.
+    The optimizer never pushes a filter on generated columns below the
+    generator, so a later ``where`` on, say, a validation result stays a
+    filter on the computed value instead of having the whole parse inlined
+    into its condition (where it would be re-evaluated for every reference).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

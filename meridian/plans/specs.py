@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.json import json_boolean, json_kind, json_string, json_string_map, json_whole, parse_object, variant_map
+from meridian.functions.json import computed, json_boolean, json_kind, json_string, json_string_map, json_whole, parse_object, variant_map
 from meridian.sources import read_table
 
 # Known fields and the JSON kind each must have when present and non-null.
@@ -46,7 +46,7 @@ def spec_files(repo: DataFrame, kind: str) -> DataFrame:
     ``doc`` (null unless the content is exactly one JSON object)."""
     folder = {"cluster": "/clusters/", "job": "/jobs/"}[kind]
     files = repo.where(F.col("path").contains(folder) & F.col("path").endswith(".json"))
-    return files.select("path", "content", parse_object(F.col("content")).alias("doc"))
+    return computed(files, ["path", "content"], [parse_object(F.col("content")).alias("doc")])
 
 
 def repo_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,10 +57,7 @@ def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed cluster spec rows plus the parsed document."""
     files = spec_files(repo_files(spark, tables), "cluster")
     d = F.col("doc")
-    return files.select(
-        "path",
-        "content",
-        "doc",
+    return computed(files, ["path", "content", "doc"], [
         d.isNotNull().alias("parse_ok"),
         json_string(d, "cluster_name").alias("cluster_name"),
         json_string(d, "spark_version").alias("spark_version"),
@@ -71,7 +68,7 @@ def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
         json_boolean(d, "enable_elastic_disk").alias("enable_elastic_disk"),
         json_string_map(d, "spark_conf").alias("spark_conf"),
         json_string_map(d, "custom_tags").alias("custom_tags"),
-    )
+    ])
 
 
 CLUSTER_SPEC_COLUMNS = [
@@ -89,10 +86,7 @@ def job_specs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed job spec rows plus the parsed document."""
     files = spec_files(repo_files(spark, tables), "job")
     d = F.col("doc")
-    return files.select(
-        "path",
-        "content",
-        "doc",
+    return computed(files, ["path", "content", "doc"], [
         d.isNotNull().alias("parse_ok"),
         json_string(d, "name").alias("name"),
         json_string(d, "existing_cluster_id").alias("cluster_ref"),
@@ -101,7 +95,7 @@ def job_specs(spark: SparkSession, tables: str) -> DataFrame:
         json_whole(d, "timeout_seconds").alias("timeout_seconds"),
         json_string(d, "notebook_task.notebook_path").alias("notebook_path"),
         json_whole(d, "max_concurrent_runs").alias("max_concurrent_runs"),
-    )
+    ])
 
 
 JOB_SPEC_COLUMNS = [
@@ -129,12 +123,12 @@ def validated(files: DataFrame, kind: str) -> DataFrame:
     d = F.col("doc")
     name_field = NAME_FIELD[kind]
     kinds = CLUSTER_FIELD_KINDS if kind == "cluster" else JOB_FIELD_KINDS
-    named = files.select(
-        "path", "doc", F.lit(kind).alias("kind"),
+    named = computed(files, ["path", "doc"], [
+        F.lit(kind).alias("kind"),
         json_string(d, name_field).alias("name"),
         json_kind(d, name_field).alias("_nk"),
         _bad_type(d, kinds).alias("_bad"),
-    )
+    ])
     counts = named.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("_dn")).agg(F.count(F.lit(1)).alias("_dup"))
     named = named.join(counts, named["name"] == counts["_dn"], "left")
     dup = F.coalesce(F.col("_dup"), F.lit(0))
