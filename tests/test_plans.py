@@ -53,3 +53,17 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf01):
 def test_any_twenty_is_a_plain_limit(spark, sf01):
     plan = _plan(housing.cities_priced_300_any20(spark, sf01))
     assert "Sort" not in plan and "Limit" in plan
+
+
+def test_filters_on_validation_results_do_not_inline_the_parse(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from meridian.plans import ingest as I
+    from meridian.sources import read_table
+
+    checked = I.validate_lines(read_table(spark, sf01, "reading_lines"))
+    plan = _plan(I.valid_readings(checked).where(F.col("temp") > 30))
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions and all("parse_json" not in c and "schema_of_variant" not in c for c in conditions)
+    specs_plan = _plan(specs.cluster_spec_table(spark, sf01).where("parse_ok AND num_workers > 2"))
+    assert all("parse_json" not in c for c in specs_plan.splitlines() if c.startswith("Condition"))
