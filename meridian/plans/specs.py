@@ -57,7 +57,10 @@ def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed cluster spec rows plus the parsed document."""
     files = spec_files(repo_files(spark, tables), "cluster")
     d = F.col("doc")
-    return computed(files, ["path", "content", "doc"], [
+    return files.select(
+        "path",
+        "content",
+        "doc",
         d.isNotNull().alias("parse_ok"),
         json_string(d, "cluster_name").alias("cluster_name"),
         json_string(d, "spark_version").alias("spark_version"),
@@ -68,7 +71,7 @@ def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
         json_boolean(d, "enable_elastic_disk").alias("enable_elastic_disk"),
         json_string_map(d, "spark_conf").alias("spark_conf"),
         json_string_map(d, "custom_tags").alias("custom_tags"),
-    ])
+    )
 
 
 CLUSTER_SPEC_COLUMNS = [
@@ -86,7 +89,10 @@ def job_specs(spark: SparkSession, tables: str) -> DataFrame:
     """Typed job spec rows plus the parsed document."""
     files = spec_files(repo_files(spark, tables), "job")
     d = F.col("doc")
-    return computed(files, ["path", "content", "doc"], [
+    return files.select(
+        "path",
+        "content",
+        "doc",
         d.isNotNull().alias("parse_ok"),
         json_string(d, "name").alias("name"),
         json_string(d, "existing_cluster_id").alias("cluster_ref"),
@@ -95,7 +101,7 @@ def job_specs(spark: SparkSession, tables: str) -> DataFrame:
         json_whole(d, "timeout_seconds").alias("timeout_seconds"),
         json_string(d, "notebook_task.notebook_path").alias("notebook_path"),
         json_whole(d, "max_concurrent_runs").alias("max_concurrent_runs"),
-    ])
+    )
 
 
 JOB_SPEC_COLUMNS = [
@@ -123,12 +129,12 @@ def validated(files: DataFrame, kind: str) -> DataFrame:
     d = F.col("doc")
     name_field = NAME_FIELD[kind]
     kinds = CLUSTER_FIELD_KINDS if kind == "cluster" else JOB_FIELD_KINDS
-    named = computed(files, ["path", "doc"], [
-        F.lit(kind).alias("kind"),
+    named = files.select(
+        "path", "doc", F.lit(kind).alias("kind"),
         json_string(d, name_field).alias("name"),
         json_kind(d, name_field).alias("_nk"),
         _bad_type(d, kinds).alias("_bad"),
-    ])
+    )
     counts = named.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("_dn")).agg(F.count(F.lit(1)).alias("_dup"))
     named = named.join(counts, named["name"] == counts["_dn"], "left")
     dup = F.coalesce(F.col("_dup"), F.lit(0))
