@@ -75,17 +75,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session must name a shared folder, since executors on other
     hosts cannot see a machine-local one.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no context: the setting must be given.
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return base
+    base = base or spark.conf.get(_LOCAL_ROOT_CONF, None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="meridian-")
+        # Remembered for the session: the context's own folder gets a random
+        # sub-folder, so it cannot name the root on later calls.
+        spark.conf.set(_LOCAL_ROOT_CONF, base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
 
 
+_LOCAL_ROOT_CONF = "meridian.localCheckpointRoot"
+
+
 # Session setting naming the sub-folder of the checkpoint root that holds this
 # package's checkpoints and tables; runs that must not share state (for
 # example repeated timing runs of a stream) set their own.
