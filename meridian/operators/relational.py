@@ -93,22 +93,16 @@ def where_all_above(df: DataFrame, bounds: Mapping[str, float]) -> DataFrame:
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:
-    """One row with a count per named table, as one plan: each count is a
-    partial aggregate, and the single-row results are stacked."""
+    """One row per named table: (table, n). Each count is a partial
+    aggregate; the single-row results are stacked with a union, so no join
+    is needed."""
     out = None
     for name, frame in tables.items():
-        one = frame.agg(F.count(F.lit(1)).alias(name))
-        out = one if out is None else _beside(out, one)
+        one = frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
+        out = one if out is None else out.unionByName(one)
     return out
 
 
-def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Two single-row frames side by side, through a join on a constant key
-    # (both sides hold exactly one row).
-    k = "__one"
-    return left.withColumn(k, F.lit(1)).join(right.withColumn(k, F.lit(1)), k).drop(k)
-
-
 def group_means(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean of every numeric column per key (numeric keys included, as a
     bare ``avg()`` does); null keys form their own group."""

@@ -73,8 +73,8 @@ def test_group_distinct_counts_repeated_device_once(spark):
 
 def test_row_counts_one_row(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
-    row = R.row_counts(raw=a, clean=a.where("x > 1")).collect()[0]
-    assert (row.raw, row.clean) == (2, 1)
+    got = {r.table: r.n for r in R.row_counts(raw=a, clean=a.where("x > 1")).collect()}
+    assert got == {"raw": 2, "clean": 1}
 
 
 def test_bind_schema_checks_names_and_casts(spark):
