@@ -83,20 +83,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not base:
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         return base
-    base = base or spark.conf.get(_LOCAL_ROOT_CONF, None) or sc.getCheckpointDir()
+    base = base or spark.conf.get(_PRIVATE_ROOT_CONF, None) or sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="meridian-")
         # Remembered for the session: the context's own folder gets a random
         # sub-folder, so it cannot name the root on later calls.
-        spark.conf.set(_LOCAL_ROOT_CONF, base)
+        spark.conf.set(_PRIVATE_ROOT_CONF, base)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
 
 
-_LOCAL_ROOT_CONF = "meridian.localCheckpointRoot"
+_PRIVATE_ROOT_CONF = "meridian.privateCheckpointRoot"
 
 
 # Session setting naming the sub-folder of the checkpoint root that holds this
