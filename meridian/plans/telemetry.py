@@ -315,3 +315,33 @@ def telemetry_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TELEMETRY_REPORT_JOB_SQL = HOT_SQL
+
+
+SILENT_AFTER_MS = 24 * HOUR_MS
+
+
+def silent_devices(spark: SparkSession, tables: str, silent_after_ms: int = SILENT_AFTER_MS) -> DataFrame:
+    """Devices that have gone quiet: their newest reading is at least
+    ``silent_after_ms`` (default 24 hours) older than the newest reading of
+    any device. One row per such device with the country of that last
+    reading, its time and the silence in minutes. The newest overall time is
+    one small global aggregate; per-device times are partial aggregates."""
+    rows = readings(spark, tables)
+    newest = rows.agg(F.max("timestamp")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "device_id bigint, cca3 string, last_timestamp bigint, silent_minutes double")
+    last = S.latest_per_key(rows, "device_id", "timestamp", ["cca3"], last="last_timestamp", count=None)
+    quiet = last.where(F.lit(newest) - F.col("last_timestamp") >= F.lit(silent_after_ms))
+    return quiet.select(
+        "device_id", "cca3", "last_timestamp",
+        ((F.lit(newest) - F.col("last_timestamp")) / F.lit(60000.0)).alias("silent_minutes"),
+    )
+
+
+SILENT_DEVICES_SQL = """
+WITH l AS (SELECT device_id, max(timestamp) AS t FROM device_readings GROUP BY device_id),
+c AS (SELECT r.device_id, max(r.cca3) AS cca3 FROM device_readings r JOIN l ON r.device_id = l.device_id AND r.timestamp = l.t
+      GROUP BY r.device_id),
+g AS (SELECT max(timestamp) AS newest FROM device_readings)
+SELECT l.device_id, c.cca3, l.t AS last_timestamp, (g.newest - l.t) / 60000.0 AS silent_minutes
+FROM l JOIN c USING (device_id), g WHERE g.newest - l.t >= 86400000"""
