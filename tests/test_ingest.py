@@ -100,3 +100,16 @@ def test_redelivered_files_exact(spark, scratch):
     )
     got = sorted(tuple(r) for r in I.redelivered_files(spark, path).collect())
     assert got == [("a_copy_later", "b_original", 3), ("c_copy_same_time", "b_original", 3)]
+
+
+def test_rerun_replaces_quarantine_even_with_dynamic_overwrite(spark, scratch):
+    out = os.path.join(scratch, "out")
+    lines = _lines(spark)
+    I.run_ingest(spark, lines, out)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        only_good = lines.where(F.col("line_no") == 1)
+        valid, bad = I.run_ingest(spark, only_good, out)
+        assert valid.count() == 1 and bad.count() == 0
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
