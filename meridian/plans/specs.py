@@ -123,36 +123,51 @@ def _bad_type(doc: Column, kinds: dict[str, str]) -> Column:
     return cond
 
 
-def validated(files: DataFrame, kind: str) -> DataFrame:
-    """Status of each spec file of one kind: the first of 'unparsable',
-    'missing_name' (absent or null), 'bad_type', 'duplicate_name', else 'ok'."""
+def _named(files: DataFrame, kind: str) -> DataFrame:
+    """Spec files of one kind with their name and the checks that need only
+    the document."""
     d = F.col("doc")
     name_field = NAME_FIELD[kind]
     kinds = CLUSTER_FIELD_KINDS if kind == "cluster" else JOB_FIELD_KINDS
-    named = files.select(
+    return files.select(
         "path", "doc", F.lit(kind).alias("kind"),
         json_string(d, name_field).alias("name"),
         json_kind(d, name_field).alias("_nk"),
         _bad_type(d, kinds).alias("_bad"),
     )
-    counts = named.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("_dn")).agg(F.count(F.lit(1)).alias("_dup"))
-    named = named.join(counts, named["name"] == counts["_dn"], "left")
-    dup = F.coalesce(F.col("_dup"), F.lit(0))
+
+
+def with_status(named: DataFrame) -> DataFrame:
+    """Status of each spec file: the first of 'unparsable', 'missing_name'
+    (absent or null), 'bad_type', 'duplicate_name' (another file of the same
+    kind has the same string name), else 'ok'. Names are counted per
+    (kind, name) with one aggregate joined back, so files without a name
+    never gather in one task."""
+    counts = named.where(F.col("name").isNotNull()).groupBy(
+        F.col("kind").alias("_ck"), F.col("name").alias("_cn")
+    ).agg(F.count(F.lit(1)).alias("_dup"))
+    joined = named.join(counts, (named["kind"] == counts["_ck"]) & (named["name"] == counts["_cn"]), "left")
     status = (
-        F.when(d.isNull(), "unparsable")
+        F.when(F.col("doc").isNull(), "unparsable")
         .when(F.col("_nk").isNull() | (F.col("_nk") == "null"), "missing_name")
         .when(F.col("_bad"), "bad_type")
-        .when(F.col("name").isNotNull() & (dup > 1), "duplicate_name")
+        .when(F.coalesce(F.col("_dup"), F.lit(0)) > 1, "duplicate_name")
         .otherwise("ok")
     )
-    return named.select("path", "doc", "kind", "name", status.alias("status"))
+    return joined.select("path", "doc", "kind", "name", status.alias("status"))
+
+
+def validated(files: DataFrame, kind: str) -> DataFrame:
+    """Status of each spec file of one kind (see ``with_status``)."""
+    return with_status(_named(files, kind))
 
 
 def spec_validation_report(spark: SparkSession, tables: str) -> DataFrame:
-    """One status row per cluster and job spec file."""
+    """One status row per cluster and job spec file; both kinds share one
+    name count and one join."""
     repo = repo_files(spark, tables)
-    both = validated(spec_files(repo, "cluster"), "cluster").unionByName(validated(spec_files(repo, "job"), "job"))
-    return both.select("path", "kind", "name", "status")
+    both = _named(spec_files(repo, "cluster"), "cluster").unionByName(_named(spec_files(repo, "job"), "job"))
+    return with_status(both).select("path", "kind", "name", "status")
 
 
 def cluster_conf_entries(spark: SparkSession, tables: str) -> DataFrame:
