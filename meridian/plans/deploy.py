@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import classify_suffix, file_name, json_set, json_wrap, project, rebase, variant_map
-from meridian.functions.json import json_kind, json_string
 from meridian.operators import reconcile as C
-from meridian.plans.specs import cluster_specs, job_specs, repo_files, spec_files
+from meridian.plans.specs import cluster_specs, job_specs, repo_files
 from meridian.session import input_tag, work_dir
 from meridian.sinks import write_all
 from meridian.sources import read_table

@@ -21,7 +21,7 @@ from meridian.operators import state as S
 from meridian.plans.housing import box_stats_sql, histogram_sql
 from meridian.session import input_tag, work_dir
 from meridian.sinks import write_all
-from meridian.sources import READING_FIELDS, READING_SCHEMA, bind_schema, read_table
+from meridian.sources import READING_SCHEMA, bind_schema, read_table
 
 HOT_TEMP, HOT_HUMIDITY = 30, 70
 WARM_TEMP = 25
