@@ -113,3 +113,28 @@ def test_rerun_replaces_quarantine_even_with_dynamic_overwrite(spark, scratch):
         assert valid.count() == 1 and bad.count() == 0
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+
+def test_exactly_one_object_edge_cases(spark):
+    from meridian.functions.json import exactly_one_object
+
+    deep = "[" * 12 + "]" * 12
+    cases = [
+        ("{}", True),
+        ('{"a":[1,{"b":[[],[{}]]}]}', True),
+        ('{"a":1}{}', False),
+        ('{"a":1}}', False),
+        ('{"a":[1,2]} ', True),
+        (' {"a":"}{][" } ', True),
+        ('{"a":1} ]', False),
+        ('{"a":{}}[]', False),
+        ('{"d":' + deep + "}", True),
+        ('{"d":' + deep + "}{}", False),
+        ('{"s":"\\\\"}', True),
+        ('{"s":"a\\"b{"}', True),
+        ('\t{"a":1}\r\n', True),
+        ('{"a":1} 5', False),
+    ]
+    df = spark.createDataFrame([(text,) for text, _ok in cases], "t string")
+    got = [r[0] for r in df.select(exactly_one_object("t")).collect()]
+    assert got == [ok for _text, ok in cases]
