@@ -9,7 +9,11 @@ stands before and behind those is sorted, as a suffix array in either direction,
 and the lengths shared by neighbours in both orders tell which strings of 400
 bytes around the anchor repeat.
 
-A frequent passage puts many anchors in one group. Such a group is split by longer
+Documents with equal texts repeat as a whole, so one of them stands for all. So
+does one anchor for those of its document with equal surroundings, as in a text
+that goes round in circles.
+
+A frequent passage still puts many anchors in one group. Such a group is split by longer
 surroundings, for half of the possible strings each, until the parts are small.
 """
 
@@ -76,17 +80,22 @@ def _anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+_AROUND = "id {0}, ats array<int>, core binary, before binary, behind binary"
+
+
 def _surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every anchor in ``ats``: a strong hash of its core, the bytes before it in
-    reverse, and the bytes behind the core."""
+    """What stands around the anchors: a strong hash of the core, the bytes before it
+    in reverse, and the bytes behind it; with all anchors of the text that agree in it."""
     for frame in frames:
         rows = []
         for key, text, ats in zip(frame["id"], frame["text"], frame["ats"]):
-            data = _bytes(text)
-            for at in ats:
+            data, alike = _bytes(text), {}
+            for at in np.sort(ats).tolist():
                 core = hashlib.blake2b(data[at : at + CORE], digest_size=16).digest()
-                rows.append((key, at, core, data[max(0, at - SIDE) : at][::-1], data[at + CORE : at + CORE + SIDE]))
-        yield pd.DataFrame(rows, columns=["id", "at", "core", "before", "behind"])
+                around = core, data[max(0, at - SIDE) : at][::-1], data[at + CORE : at + CORE + SIDE]
+                alike.setdefault(around, []).append(at)
+            rows += [(key, places, *around) for around, places in alike.items()]
+        yield pd.DataFrame(rows, columns=["id", "ats", "core", "before", "behind"])
 
 
 def _lengths_shared(strings: pd.Series, groups: np.ndarray) -> np.ndarray:
@@ -108,14 +117,20 @@ def _repeated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n_before, n_behind = frame["before"].str.len().to_numpy(), frame["behind"].str.len().to_numpy()
         low, high = frame["low"].to_numpy(), frame["high"].to_numpy()
         least, most = np.full(len(frame), REACH), np.full(len(frame), -1)
+        places = np.minimum(frame["ats"].str.len().to_numpy(), 2)
         for k in range(REACH):
             rows = np.flatnonzero((low <= k) & (k <= high) & (n_before >= k) & (n_behind >= SIDE - k))
             both = before[rows, k].astype(np.int64) << 32 | behind[rows, SIDE - k]
-            _, same, times = np.unique(both, return_inverse=True, return_counts=True)
-            rows = rows[times[same] > 1]
+            same = np.unique(both, return_inverse=True)[1]
+            rows = rows[np.bincount(same, places[rows])[same] > 1]
             least[rows], most[rows] = np.minimum(least[rows], k), k
-        hit, at = most >= 0, frame["at"].to_numpy()
-        yield pd.DataFrame({"id": frame["id"][hit], "start": (at - most)[hit], "end": (at - least + LENGTH)[hit]})
+        spans = []
+        for i in np.flatnonzero(most >= 0):
+            ats = np.asarray(frame["ats"].iat[i])
+            starts, ends = ats - most[i], ats - least[i] + LENGTH
+            new = np.concatenate([[True], starts[1:] > ends[:-1]])
+            spans += [(frame["id"].iat[i], s, e) for s, e in zip(starts[new], ends[np.append(new[1:], True)])]
+        yield pd.DataFrame(spans, columns=["id", "start", "end"])
 
 
 def _split_large(places: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +147,8 @@ def _split_large(places: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         large = places.join(sizes.select("place"), "place")
         # With one string left to a row, the whole group is equal in it.
         start = F.col("at") - F.col("low")
-        known.append(large.where("low = high").select("id", start.alias("start"), (start + LENGTH).alias("end")))
+        single = large.where("low = high").select("id", "low", F.explode("ats").alias("at"))
+        known.append(single.select("id", start.alias("start"), (start + LENGTH).alias("end")))
         middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
         wide = large.where("low < high").withColumn("middle", middle)
         upper = wide.where(F.length("before") >= F.col("middle")).withColumn("low", F.col("middle")).withColumn(
@@ -143,7 +159,7 @@ def _split_large(places: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         halves = saved(upper.unionByName(lower).drop("middle"), "split-groups")
         twice = halves.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         places = saved(halves.join(twice.select("place"), "place", "left_semi"), "split-groups")
-    spans = places.where("false").select("id", F.col("at").alias("start"), F.col("at").alias("end"))
+    spans = places.where("false").select("id", F.col("low").alias("start"), F.col("low").alias("end"))
     for part in known:
         spans = spans.unionByName(part)
     for part in done:
@@ -184,18 +200,25 @@ def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", with_t
     """
     own = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
-    marked = saved(own.mapInPandas(_anchors, f"id {kind}, at int, core bigint"), "anchors")
+    size = F.octet_length("text")
+    digests = saved(own.where(size >= LENGTH).select("id", F.sha2("text", 256).alias("digest"), size.alias("size")), "text-digests")
+    classes = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copied = saved(digests.join(classes, "digest").select("id", "first", "size"), "equal-texts")
+
+    marked = own.mapInPandas(_anchors, f"id {kind}, at int, core bigint")
+    marked = saved(marked.join(copied.where("id <> first").select("id"), "id", "left_anti"), "anchors")
     twice = marked.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     suspects = saved(marked.join(twice, "core", "left_semi").groupBy("id").agg(F.collect_list("at").alias("ats")), "suspects")
-    texts = saved(own.join(suspects, "id"), "suspect-texts")
-    around = texts.mapInPandas(_surroundings, f"id {kind}, at int, core binary, before binary, behind binary")
+    around = own.join(suspects, "id").mapInPandas(_surroundings, _AROUND.format(kind))
     places = saved(
-        around.select("id", "at", "before", "behind", F.xxhash64("core").alias("place"), F.lit(0).alias("low"), F.lit(SIDE).alias("high")),
+        around.select("id", "ats", "before", "behind", F.xxhash64("core").alias("place"), F.lit(0).alias("low"), F.lit(SIDE).alias("high")),
         "anchor-surroundings",
     )
     groups, known = _split_large(places, limit)
     compared = groups.repartition("place").sortWithinPartitions("place").mapInPandas(_repeated, f"id {kind}, start int, end int")
-    spans = saved(compared.unionByName(known).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    whole = copied.select("id", F.lit(0).alias("start"), F.col("size").alias("end"))
+    spans = compared.unionByName(known).unionByName(whole)
+    spans = saved(spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     cut = own.join(spans, "id", "left").mapInPandas(_cut(with_text), _CUT.format(kind))
     return cut.withColumnRenamed("id", id)
 
