@@ -53,7 +53,8 @@ def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text"
     key, several = F.col("id"), r"\S[^\n]*\n(?:[^\n]*\n)*?[^\n]*\S"
     own = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     chunk = F.col("chunk")
-    # Hashes alone tell which chunks can repeat; only their texts are moved.
+    # Hashes alone tell which chunks can repeat; only their texts are moved. What is
+    # listed per document grows with the corpus, so it's merged and never broadcast.
     hashed = own.select("id", F.explode(F.transform(
         F.filter(line_chunks(F.col("text"), every), lambda c: c["text"].rlike(several)),
         lambda c: F.struct(c["at"].alias("at"), F.xxhash64(c["text"]).alias("hash")),
@@ -62,7 +63,7 @@ def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text"
     twice = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     suspects = saved(hashed.join(twice, "hash", "left_semi").groupBy("id").agg(F.collect_set("at").alias("ats")), "suspects")
     found = saved(
-        own.join(suspects, "id")
+        own.join(suspects.hint("merge"), "id")
         .select("id", F.explode(F.filter(line_chunks(F.col("text"), every), lambda c: F.array_contains(F.col("ats"), c["at"]))).alias("chunk"))
         .select("id", "chunk.*"),
         "repeated-chunks",
@@ -79,7 +80,7 @@ def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text"
         lambda c: ~F.array_contains(F.col("gone"), F.struct(c["at"].alias("at"), F.xxhash64(c["text"]).alias("hash"))),
     )
     left = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(F.array_join(F.transform(stays, lambda c: c["text"]), "\n"))
-    return packed.join(gone, key == F.col("gone_id"), "left").select(
+    return packed.join(gone.hint("merge"), key == F.col("gone_id"), "left").select(
         *[(left.alias(c) if c == text else F.col("row")[c].alias(c)) for c in docs.columns]
     )
 

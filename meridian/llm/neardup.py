@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
     meets = saved(member.join(bands, "band").groupBy("first").agg(F.collect_list(F.struct("band", "n")).alias("meets")), "meetings")
 
     c = classes.select("first", "copies")
-    content = own.join(meets, F.col("id") == F.col("first")).join(c, "first").select("id", "copies", "meets", "text")
+    # Listed per document, so it grows with the corpus: merged, never broadcast.
+    content = own.join(meets.hint("merge"), F.col("id") == F.col("first")).join(c, "first").select("id", "copies", "meets", "text")
     fields = "id {0}, copies bigint, meets array<struct<band: bigint, n: bigint>>, grams binary, values binary".format(kind)
     content = content.mapInPandas(_contents, fields)
     blocks = F.ceil(F.col("n") / BLOCK)
@@ -198,7 +199,7 @@ def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """``docs`` with one document of each class, the one with the smallest id."""
     found = near_duplicates(docs, id, text)
     extra = saved(found.where(F.col(id) != F.col("class_id")).select(F.col(id).alias("extra")), "near-copies")
-    return docs.join(extra, docs[id] == extra["extra"], "left_anti")
+    return docs.join(extra.hint("merge"), docs[id] == extra["extra"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
