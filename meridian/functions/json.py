@@ -109,14 +109,16 @@ def json_type(v: Column, field: str | None = None) -> Column:
 
 
 def json_kind(v: Column, field: str | None = None) -> Column:
-    """JSON kind of a field: ``integer`` (a number written without a fraction:
-    ``7`` or ``7.0``, but not ``7.5`` or ``7e0``), ``number``, ``string``,
+    """JSON kind of a field: ``integer`` (a number of whole value, however written:
+    ``7``, ``7.0`` or ``7e0``, but not ``7.5``), ``number``, ``string``,
     ``boolean``, ``null``, ``object`` or ``array``; SQL null when absent."""
     t = json_type(v, field)
+    as_double = F.try_variant_get(v, _vpath(field), "double")
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (t.startswith("DECIMAL(") & t.endswith(",0)")), "integer")
+        .when((t == "DOUBLE") & (as_double == F.floor(as_double)), "integer")
         .when(t == "VOID", "null")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
         .when(t == "BOOLEAN", "boolean")

@@ -169,14 +169,3 @@ def top_groups(
 ) -> DataFrame:
     """The ``k`` largest groups by the aggregate named ``by``."""
     return top_k(df.groupBy(*keys).agg(*aggs), by, k, tiebreak)
-
-
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when ``df`` has fewer partitions than the
-    cluster has cores, so CPU-heavy per-row work (JSON validation) uses every
-    core. A large input already has at least that many splits and is left
-    as it is, with no shuffle; streaming frames are left alone."""
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

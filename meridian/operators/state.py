@@ -38,23 +38,23 @@ def merge_latest(
     """Merge a batch of per-key states into a stored state table.
 
     A stored row is replaced only by an incoming row with a strictly greater
-    ``last``; at equal ``last`` the tie-break of ``latest_per_key`` applies,
-    so merging the same input twice changes nothing. With ``accumulate`` the
-    ``count`` column adds up (each batch is new data, as in a stream);
-    without it the count travels with the winning row.
+    ``last``, so merging the same input twice changes nothing. With
+    ``accumulate`` the ``count`` column adds up (each batch is new data, as in a
+    stream); without it the input is the whole history, and its count is taken
+    for every key that it holds, whichever row wins.
     """
     cols = [last, *values]
     s = stored.select(key, F.struct(*cols).alias("_s"), *([F.col(count).alias("_sc")] if count else []))
     i = incoming.select(F.col(key).alias("_ik"), F.struct(*cols).alias("_i"), *([F.col(count).alias("_ic")] if count else []))
     j = s.join(i, s[key].eqNullSafe(i["_ik"]), "full")
-    take_new = F.col("_s").isNull() | (F.col("_i").isNotNull() & (F.col("_i") > F.col("_s")))
+    take_new = F.col("_s").isNull() | (F.col("_i")[last] > F.col("_s")[last])
     winner = F.when(take_new, F.col("_i")).otherwise(F.col("_s"))
     out = [F.coalesce(F.col(key), F.col("_ik")).alias(key)] + [winner[c].alias(c) for c in cols]
     if count:
         if accumulate:
             out.append((F.coalesce(F.col("_sc"), F.lit(0)) + F.coalesce(F.col("_ic"), F.lit(0))).alias(count))
         else:
-            out.append(F.when(take_new, F.col("_ic")).otherwise(F.col("_sc")).alias(count))
+            out.append(F.coalesce(F.col("_ic"), F.col("_sc")).alias(count))
     return j.select(*out)
 
 

@@ -101,7 +101,7 @@ def run_cluster_deploy(spark: SparkSession, tables: str, out_dir: str | None = N
     candidates = cluster_candidates(spark, tables).persist()
     try:
         plan = _plan_clusters(candidates.where(F.col("reason").isNull()), cluster_listing(spark, tables)).persist()
-        creates = plan.where(F.col("action") == "create").select("path", "cluster_name", F.to_json(F.col("doc")).alias("payload"))
+        creates = plan.where(F.col("action") == "create").select("path", "cluster_name", F.col("content").alias("payload"))
         write_all({
             os.path.join(out_dir, "quarantine"): candidates.where(F.col("reason").isNotNull()).select("path", "reason", "content"),
             os.path.join(out_dir, "plan"): plan.select("path", "cluster_name", "n_existing", "action", "cluster_id"),
@@ -312,9 +312,11 @@ def run_init_script_deploy(spark: SparkSession, tables: str, root: str = INIT_SC
     out_dir = out_dir or work_dir(spark, "init_script_deploy", input_tag(tables))
     init_script_plan(spark, tables, root).write.mode("overwrite").parquet(os.path.join(out_dir, "upload"))
     uploaded = spark.read.parquet(os.path.join(out_dir, "upload"))
-    listing = uploaded.groupBy(F.regexp_extract("target_path", r"^(.*)/[^/]*$", 1).alias("folder")).agg(
+    listed = os.path.join(out_dir, "listing")
+    uploaded.groupBy(F.regexp_extract("target_path", r"^(.*)/[^/]*$", 1).alias("folder")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("total_bytes")
-    )
+    ).write.mode("overwrite").parquet(listed)
+    listing = spark.read.parquet(listed)
     return uploaded.select("path", "project", "target_path", "length"), listing
 
 

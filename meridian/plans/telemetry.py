@@ -20,7 +20,7 @@ from meridian.operators import relational as R
 from meridian.operators import state as S
 from meridian.plans.housing import box_stats_sql, histogram_sql
 from meridian.session import input_tag, work_dir
-from meridian.sinks import write_all
+from meridian.sinks import saved, write_all
 from meridian.sources import READING_SCHEMA, bind_schema, read_table
 
 HOT_TEMP, HOT_HUMIDITY = 30, 70
@@ -191,6 +191,7 @@ def merge_device_state(spark: SparkSession, state_path: str, incoming: DataFrame
     if stored is None:
         return table.write(incoming.select(*columns))
     merged = S.merge_latest(stored, incoming, "device_id", "last_timestamp", STATE_VALUES, "n_readings", accumulate).select(*columns)
+    merged = saved(merged, "device-state")  # compared below, then written
     # A merge keeps every stored device and yields one row per device, so it
     # changed nothing exactly when no merged row is missing from the stored
     # table; then no new version is written.

@@ -221,3 +221,11 @@ def test_latest_per_key_late_rows_and_merge_idempotent(spark):
 def test_dedup_null_equals_null(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, 2)], "a long, b long")
     assert S.dedup(df).count() == 2
+
+
+def test_merge_latest_counts_late_rows_and_keeps_the_row_at_an_equal_time(spark):
+    schema = "k long, last long, v long, n long"
+    stored = spark.createDataFrame([(1, 300, 7, 3), (2, 50, 0, 2)], schema)
+    again = spark.createDataFrame([(1, 300, 9, 5)], schema)  # same newest time, two more late rows
+    merged = S.merge_latest(stored, again, "k", "last", ["v"], "n")
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 300, 7, 5), (2, 50, 0, 2)]

@@ -4,6 +4,9 @@ payloads are compared as parsed JSON."""
 
 from __future__ import annotations
 
+import os
+from pyspark.sql import functions as F
+from meridian.functions.json import json_kind
 import json
 
 from meridian.plans import deploy
@@ -46,3 +49,20 @@ def test_job_reset_payloads_brute_force(spark, sf01):
         if resolved[path].n_matches == 1:
             settings["existing_cluster_id"] = resolved[path].cluster_id
         assert json.loads(row.payload) == {"job_id": job_id, "new_settings": settings}
+
+
+def test_create_payload_is_the_file_text_and_uploads_are_listed(spark, sf001, scratch):
+    deploy.run_cluster_deploy(spark, sf001, os.path.join(scratch, "clusters"))
+    creates = spark.read.parquet(os.path.join(scratch, "clusters", "create_payloads"))
+    files = spark.read.parquet(os.path.join(sf001, "repo_files.parquet")).select("path", "content")
+    assert creates.count() > 0
+    assert creates.join(files, "path").where("payload = content").count() == creates.count()
+    uploaded, _ = deploy.run_init_script_deploy(spark, sf001, out_dir=os.path.join(scratch, "scripts"))
+    listing = spark.read.parquet(os.path.join(scratch, "scripts", "listing"))
+    assert sum(r.n_files for r in listing.collect()) == uploaded.count()
+
+
+def test_numbers_of_whole_value_are_whole_however_written(spark):
+    df = spark.createDataFrame([('{"a": %s}' % n,) for n in ("71", "71.0", "7e1", "1.5e1", "7.5e0", "71.5", '"71"')], "t string")
+    kinds = [r[0] for r in df.select(json_kind(F.parse_json("t"), "a")).collect()]
+    assert kinds == ["integer"] * 4 + ["number", "number", "string"]

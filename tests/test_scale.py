@@ -43,13 +43,6 @@ def test_spread_sort_splits_a_hot_key_and_keeps_order(spark, no_coalescing):
     assert keys == sorted(keys)
 
 
-def test_spread_for_cpu_only_repartitions_small_inputs(spark):
-    small = spark.range(100).coalesce(1)
-    assert R.spread_for_cpu(small, 8).rdd.getNumPartitions() == 8
-    many = spark.range(100).repartition(16)
-    assert R.spread_for_cpu(many, 8) is many
-
-
 def test_scale_settings_grow_with_input_and_cap_shuffles():
     small = scale_settings(10 * (1 << 30), cores=64)
     large = scale_settings(100 * (1 << 40), cores=8000)
