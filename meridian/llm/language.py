@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.sinks import saved
 from meridian.sources import read_table
 
 BUCKETS = 4096
@@ -108,7 +109,8 @@ def fit_languages(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
     )
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     per_language = F.lit(float(sample)) / F.count(F.lit(1)).over(Window.partitionBy())
-    quota = counts.select(F.col("lang").alias("of"), (per_language / F.col("n")).alias("rate"))
+    # One row per language; once written it's small enough to broadcast, or a common language would be one task's work.
+    quota = saved(counts.select(F.col("lang").alias("of"), (per_language / F.col("n")).alias("rate")), "language-quota")
     chance = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_003)) / 1_000_003
     picked = known.join(quota, F.col("lang") == F.col("of")).where(chance < F.col("rate")).select("lang", "text")
 
