@@ -51,13 +51,13 @@ def test_job_reset_payloads_brute_force(spark, sf01):
         assert json.loads(row.payload) == {"job_id": job_id, "new_settings": settings}
 
 
-def test_create_payload_is_the_file_text_and_uploads_are_listed(spark, sf001, scratch):
-    deploy.run_cluster_deploy(spark, sf001, os.path.join(scratch, "clusters"))
+def test_create_payload_is_the_file_text_and_uploads_are_listed(spark, sf01, scratch):
+    deploy.run_cluster_deploy(spark, sf01, os.path.join(scratch, "clusters"))
     creates = spark.read.parquet(os.path.join(scratch, "clusters", "create_payloads"))
-    files = spark.read.parquet(os.path.join(sf001, "repo_files.parquet")).select("path", "content")
+    files = spark.read.parquet(os.path.join(sf01, "repo_files.parquet")).select("path", "content")
     assert creates.count() > 0
     assert creates.join(files, "path").where("payload = content").count() == creates.count()
-    uploaded, _ = deploy.run_init_script_deploy(spark, sf001, out_dir=os.path.join(scratch, "scripts"))
+    uploaded, _ = deploy.run_init_script_deploy(spark, sf01, out_dir=os.path.join(scratch, "scripts"))
     listing = spark.read.parquet(os.path.join(scratch, "scripts", "listing"))
     assert sum(r.n_files for r in listing.collect()) == uploaded.count()
 
