@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators import distributions as D
@@ -346,3 +346,54 @@ c AS (SELECT r.device_id, max(r.cca3) AS cca3 FROM device_readings r JOIN l ON r
 g AS (SELECT max(timestamp) AS newest FROM device_readings)
 SELECT l.device_id, c.cca3, l.t AS last_timestamp, (g.newest - l.t) / 60000.0 AS silent_minutes
 FROM l JOIN c USING (device_id), g WHERE g.newest - l.t >= 86400000"""
+
+
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+
+
+def late_readings_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Per country and day of reading (UTC), how many readings arrived hours or days
+    after they were taken, and the longest delay: how long a stream over the
+    readings would have to keep its state."""
+    delay = F.floor((F.unix_micros("arrived_at") - F.col("timestamp") * 1000) / F.lit(1000)).cast("long")
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(DAY_MS)).cast("int"))
+    late = read_table(spark, tables, "reading_arrivals").select("cca3", day.alias("day"), delay.alias("delay"))
+    return late.groupBy("cca3", "day").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if((F.col("delay") >= HOUR_MS) & (F.col("delay") < DAY_MS)).alias("n_hours_late"),
+        F.count_if(F.col("delay") >= DAY_MS).alias("n_days_late"),
+        F.max("delay").alias("max_delay_ms"),
+    )
+
+
+LATE_READINGS_BY_COUNTRY_SQL = """
+WITH d AS (SELECT cca3, CAST(make_timestamp(timestamp * 1000) AS DATE) AS day,
+                  epoch_us(arrived_at) - timestamp * 1000 AS us FROM reading_arrivals)
+SELECT cca3, day, count(*), count(*) FILTER (us >= 3600000000 AND us < 86400000000),
+       count(*) FILTER (us >= 86400000000), CAST(floor(max(us) / 1000) AS BIGINT)
+FROM d GROUP BY cca3, day"""
+
+
+def co2_episodes(spark: SparkSession, tables: str, above: int = 1400) -> DataFrame:
+    """Stretches of high CO2 per device: moments above ``above`` ppm with no lower
+    moment between them. Several readings of one moment count as their highest."""
+    moments = (
+        readings(spark, tables).where(F.col("c02_level").isNotNull())
+        .groupBy("device_id", "timestamp").agg(F.max("c02_level").alias("level"))
+    )
+    # High moments that follow each other have seen the same number of lower ones.
+    so_far = Window.partitionBy("device_id").orderBy("timestamp")
+    marked = moments.withColumn("breaks", F.count(F.when(F.col("level") <= above, 1)).over(so_far))
+    return marked.where(F.col("level") > above).groupBy("device_id", "breaks").agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"),
+        F.count(F.lit(1)).alias("n_moments"), F.max("level").alias("peak_c02"),
+    ).drop("breaks")
+
+
+CO2_EPISODES_SQL = """
+WITH m AS (SELECT device_id, timestamp AS t, max(c02_level) AS level FROM device_readings
+           WHERE c02_level IS NOT NULL GROUP BY device_id, timestamp),
+b AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY t)
+              - row_number() OVER (PARTITION BY device_id, level > 1400 ORDER BY t) AS run FROM m)
+SELECT device_id, min(t), max(t), count(*), max(level) FROM b WHERE level > 1400 GROUP BY device_id, run"""
