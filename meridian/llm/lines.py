@@ -50,13 +50,14 @@ def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text"
     rows without an id stay as they are. Rows that share an id and a text count
     as one. Other columns pass through.
     """
-    key, several = F.col("id"), r"\S[^\n]*\n(?:[^\n]*\n)*?[^\n]*\S"
+    key = F.col("id")
+    several = lambda chunk: F.size(F.filter(F.split(chunk["text"], "\n"), lambda line: line.rlike(r"\S"))) > 1
     own = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     chunk = F.col("chunk")
     # Hashes alone tell which chunks can repeat; only their texts are moved. What is
     # listed per document grows with the corpus, so it's merged and never broadcast.
     hashed = own.select("id", F.explode(F.transform(
-        F.filter(line_chunks(F.col("text"), every), lambda c: c["text"].rlike(several)),
+        F.filter(line_chunks(F.col("text"), every), several),
         lambda c: F.struct(c["at"].alias("at"), F.xxhash64(c["text"]).alias("hash")),
     )).alias("chunk")).select("id", "chunk.*")
     hashed = saved(hashed, "line-chunks")
