@@ -1,12 +1,10 @@
 """Tables behind distribution charts: map values, box plots, histograms,
 quantile and Q-Q curves, shares and log-log density grids.
 
-Exact quantiles use Spark's ``percentile`` aggregate over a pre-aggregated
-(group, value, count) table. ``percentile`` is a partial aggregate whose buffer
-is a value-to-count map, so its memory follows the number of distinct values,
-not rows, and a group holding a third of all rows is combined map-side in
-every task before anything is shuffled. For continuous values of very high
-cardinality use the ``approx_*`` variants, whose sketches have a fixed size.
+Exact quantiles go by rank: values are counted per group, the counts are added
+up in sorted order across the cluster, and only the values at the wanted ranks
+are picked. No task ever holds all distinct values of a group. The ``approx_*``
+variants use sketches of a fixed size and skip the sort.
 """
 
 from __future__ import annotations
@@ -17,16 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meridian.operators.ranking import running_total
+
 # Cumulative probabilities 0, 0.05, ..., 1 (21 values, two decimals).
 DEFAULT_PROBS = [round(i * 0.05, 2) for i in range(21)]
 
 
-def _key_eq(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    # Null-safe equality, so a null group key joins to its own group. Spark
-    # still plans this as an equi-join on (coalesce(key), isnull(key)).
+def _same_group(a: str, b: str, keys: Sequence[str]) -> Column:
+    """Join condition between the frames aliased ``a`` and ``b``; a null key is a
+    group of its own. Still an equi-join on (coalesce(key), isnull(key))."""
     cond = F.lit(True)
     for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
+        cond = cond & F.col(f"{a}.`{k}`").eqNullSafe(F.col(f"{b}.`{k}`"))
     return cond
 
 
@@ -43,6 +43,32 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return present(df, value).groupBy(*by, value).agg(F.count(F.lit(1)).alias("weight"))
 
 
+def ranked_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` with ``_n``, how many values the group has, and
+    ``_before``, how many of them are smaller."""
+    order = [*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc()]
+    placed = running_total(value_counts(df, value, by), order, F.col("weight"), "_upto")
+    groups = placed.groupBy(*by).agg(F.sum("weight").alias("_n"), F.min(F.col("_upto") - F.col("weight")).alias("_start"))
+    # Without keys this is a single row.
+    joined = placed.alias("c").join((groups if by else F.broadcast(groups)).alias("g"), _same_group("c", "g", by))
+    return joined.select("c.*", "g._n", (F.col("c._upto") - F.col("c.weight") - F.col("g._start")).alias("_before")).drop("_upto")
+
+
+def quantile_at(value: str, p: float) -> Column:
+    """Aggregate over ``ranked_counts``: the value at position p * (n - 1) of the
+    sorted values, interpolated linearly between its two neighbours."""
+    position = F.lit(float(p)) * (F.col("_n") - 1)
+    low = F.floor(position)
+    above = position - low
+    holds = lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("weight"))
+    share = (
+        F.when(holds(low) & ((above == 0) | holds(low + 1)), 1.0)
+        .when(holds(low), 1 - above)
+        .when(holds(low + 1) & (above > 0), above)
+    )
+    return F.sum(F.col(value).cast("double") * share)
+
+
 def region_values(df: DataFrame, region: str, value: str | None = None, agg: str = "avg", name: str = "value") -> DataFrame:
     """One row per region for a map: ``n`` rows and the aggregate of ``value``
     (``avg``, ``sum``, ``min``, ``max`` or ``count_distinct``)."""
@@ -58,40 +84,31 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     whiskers (furthest values within 1.5 IQR of the box) and the outlier count.
 
     Quartiles interpolate linearly at position p*(n-1) of the sorted values.
-    Three aggregations over the value-count table: quartiles, then fences
-    joined back (adaptive execution broadcasts the per-group row when small),
-    then whiskers and outliers.
+    The fences of each group are joined back to its value counts (adaptive
+    execution broadcasts them when small) for the whiskers and outliers.
     """
     by = list(by)
-    vc = value_counts(df, value, by)
+    counts = ranked_counts(df, value, by)
     v, w = F.col(value).cast("double"), F.col("weight")
-    stats = vc.groupBy(*by).agg(
+    stats = counts.groupBy(*by).agg(
         F.sum(w).alias("n"),
         (F.sum(v * w) / F.sum(w)).alias("mean"),
         F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75], w).alias("_q"),
+        quantile_at(value, 0.25).alias("q1"),
+        quantile_at(value, 0.5).alias("median"),
+        quantile_at(value, 0.75).alias("q3"),
         F.max(v).alias("max"),
     )
-    stats = stats.select(
-        *by, "n", "mean", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max",
-    )
-    fences = stats.select(
-        *by,
-        (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    f = fences.alias("f")
-    joined = vc.alias("c").join(f, _key_eq(vc.alias("c"), f, by))
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    fences = stats.select(*by, (F.col("q1") - reach).alias("_lo"), (F.col("q3") + reach).alias("_hi"))
+    joined = counts.alias("c").join(fences.alias("f"), _same_group("c", "f", by))
     cv = F.col(f"c.{value}").cast("double")
     whiskers = joined.groupBy(*[F.col(f"c.{k}").alias(k) for k in by]).agg(
         F.min(F.when(cv >= F.col("f._lo"), cv)).alias("whisker_low"),
         F.max(F.when(cv <= F.col("f._hi"), cv)).alias("whisker_high"),
         F.sum(F.when((cv < F.col("f._lo")) | (cv > F.col("f._hi")), F.col("c.weight")).otherwise(0)).alias("n_outliers"),
     )
-    s, wk = stats.alias("s"), whiskers.alias("w")
-    return s.join(wk, _key_eq(s, wk, by)).select(
+    return stats.alias("s").join(whiskers.alias("w"), _same_group("s", "w", by)).select(
         *[F.col(f"s.{k}").alias(k) for k in by],
         "s.n", "s.mean", "s.min", "s.q1", "s.median", "s.q3", "s.max",
         "w.whisker_low", "w.whisker_high", F.col("w.n_outliers").cast("bigint").alias("n_outliers"),
@@ -140,8 +157,7 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float] = DEFAULT_PROBS,
     """Exact, linearly interpolated quantile curve per group: one row per
     (group, p). Values never decrease as p grows."""
     by = list(by)
-    vc = value_counts(df, value, by)
-    curve = vc.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), list(probs), F.col("weight")).alias("_q"))
+    curve = ranked_counts(df, value, by).groupBy(*by).agg(F.array(*[quantile_at(value, p) for p in probs]).alias("_q"))
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     return curve.select(*by, F.posexplode("_q").alias("_i", "value")).select(
         *by, F.element_at(probs_col, F.col("_i") + 1).alias("p"), "value"
@@ -153,11 +169,10 @@ def qq(df: DataFrame, value: str, in_a: Column, probs: Sequence[float] = DEFAULT
     (``value_a``) and where it is false (``value_b``) on the same grid; a side
     with no rows gives nulls."""
     flagged = present(df, value).select(F.col(value).cast("double").alias("v"), in_a.alias("a"))
-    vc = flagged.groupBy("v", "a").agg(F.count(F.lit(1)).alias("w"))
     p = list(probs)
-    qa = F.percentile(F.when(F.col("a"), F.col("v")), p, F.col("w"))
-    qb = F.percentile(F.when(~F.col("a"), F.col("v")), p, F.col("w"))
-    both = vc.agg(qa.alias("qa"), qb.alias("qb"))
+    sides = ranked_counts(flagged, "v", ["a"]).groupBy("a").agg(F.array(*[quantile_at("v", x) for x in p]).alias("q"))
+    side = lambda is_a: F.first(F.when(F.col("a") == is_a, F.col("q")), ignorenulls=True)
+    both = sides.agg(side(True).alias("qa"), side(False).alias("qb"))
     probs_col = F.array(*[F.lit(float(x)) for x in p])
     return both.select(F.posexplode(probs_col).alias("_i", "p"), "qa", "qb").select(
         "p",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meridian.functions import classify_suffix, file_name, json_set, json_wrap, project, rebase, variant_map
 from meridian.operators import reconcile as C
 from meridian.plans.specs import cluster_specs, job_specs, repo_files
-from meridian.session import input_tag, work_dir
+from meridian.session import run_dir
 from meridian.sinks import write_all
 from meridian.sources import read_table
 
@@ -97,7 +97,7 @@ def run_cluster_deploy(spark: SparkSession, tables: str, out_dir: str | None = N
     The parsed specs (one row per spec file, bounded by the repository, not
     the data) are kept for the run so the four outputs parse them once.
     """
-    out_dir = out_dir or work_dir(spark, "cluster_deploy", input_tag(tables))
+    out_dir = out_dir or run_dir(spark, "cluster_deploy")
     candidates = cluster_candidates(spark, tables).persist()
     try:
         plan = _plan_clusters(candidates.where(F.col("reason").isNull()), cluster_listing(spark, tables)).persist()
@@ -211,7 +211,7 @@ def run_job_deploy(spark: SparkSession, tables: str, out_dir: str | None = None)
     """Plan job deployment and write the plan, the quarantine, the dangling
     cluster references and the reset payloads under ``out_dir``; the parsed
     specs are kept for the run so they are parsed once."""
-    out_dir = out_dir or work_dir(spark, "job_deploy", input_tag(tables))
+    out_dir = out_dir or run_dir(spark, "job_deploy")
     clusters = cluster_listing(spark, tables)
     candidates = job_candidates(spark, tables).persist()
     try:
@@ -283,7 +283,7 @@ def run_notebook_deploy(spark: SparkSession, tables: str, root: str = "", out_di
     """Plan the notebook upload: write the folders to create (parents first)
     and the upload table of target path, language and content, replacing
     any earlier upload (overwrite)."""
-    out_dir = out_dir or work_dir(spark, "notebook_deploy", input_tag(tables), root.replace("/", "_") or "_")
+    out_dir = out_dir or run_dir(spark, "notebook_deploy")
     plan = notebook_plan(spark, tables, root)
     target_folders(plan).orderBy("depth", "folder").write.mode("overwrite").parquet(os.path.join(out_dir, "folders"))
     plan.write.mode("overwrite").parquet(os.path.join(out_dir, "upload"))
@@ -309,7 +309,7 @@ def init_script_plan(spark: SparkSession, tables: str, root: str = INIT_SCRIPT_R
 def run_init_script_deploy(spark: SparkSession, tables: str, root: str = INIT_SCRIPT_ROOT, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the init-script upload table (overwrite), then list the uploaded
     set per target folder from what was written."""
-    out_dir = out_dir or work_dir(spark, "init_script_deploy", input_tag(tables))
+    out_dir = out_dir or run_dir(spark, "init_script_deploy")
     init_script_plan(spark, tables, root).write.mode("overwrite").parquet(os.path.join(out_dir, "upload"))
     uploaded = spark.read.parquet(os.path.join(out_dir, "upload"))
     listed = os.path.join(out_dir, "listing")

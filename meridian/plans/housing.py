@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meridian.functions import band, scale
 from meridian.operators import distributions as D
 from meridian.operators import relational as R
-from meridian.session import input_tag, work_dir
+from meridian.session import run_dir
 from meridian.sinks import write_all
 from meridian.sources import CITY_COLUMNS, cached, read_table
 
@@ -60,16 +60,18 @@ SELECT rank_2014 AS rank, city, state, state_code, population_2014 AS population
 FROM city_prices"""
 
 
-def city_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows before and after dropping incomplete rows, in one scan."""
-    raw = raw_cities(spark, tables)
-    ok = R.complete(raw)
-    return raw.agg(
+def count_cities(cities: DataFrame) -> DataFrame:
+    return cities.agg(
         F.count(F.lit(1)).alias("rows_raw"),
-        F.count(F.when(ok, F.lit(1))).alias("rows_clean"),
+        F.count(F.when(R.complete(cities), F.lit(1))).alias("rows_clean"),
     )
 
 
+def city_row_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows before and after dropping incomplete rows, in one scan."""
+    return count_cities(raw_cities(spark, tables))
+
+
 CITY_ROW_COUNTS_SQL = f"""
 WITH {CLEAN_CITIES_CTE}
 SELECT (SELECT count(*) FROM city_prices)::BIGINT AS rows_raw,
@@ -285,21 +287,21 @@ CHARTS = {
 
 
 def run_housing_charts(
-    spark: SparkSession, tables: str, out_dir: str | None = None, view: str = "cities"
+    cities: DataFrame, out_dir: str | None = None, view: str = "cities"
 ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, int]]:
-    """The chart notebook as a job.
+    """The chart notebook as a job, over city rows from any source under the
+    short column names (city, state, state_code, population, price, rank).
 
     Counts raw and clean rows, registers the clean rows as the temp view
     ``view``, and writes each chart table over that view to
-    ``out_dir/<chart>`` (Parquet, replaced on every run). The clean rows are
+    ``out_dir/<chart>`` (Parquet; a new folder per run unless one is named). The clean rows are
     cached while the eight charts read them and released afterwards.
     Returns the view, the chart frames and the counts.
     """
-    out_dir = out_dir or work_dir(spark, "housing_charts", input_tag(tables))
-    counts_row = city_row_counts(spark, tables).first()
-    counts = {"rows_raw": counts_row["rows_raw"], "rows_clean": counts_row["rows_clean"]}
-    clean = clean_cities(spark, tables)
-    clean.createOrReplaceTempView(view)
+    spark = cities.sparkSession
+    out_dir = out_dir or run_dir(spark, "housing_charts")
+    counts = count_cities(cities).first().asDict()
+    R.drop_incomplete(cities).createOrReplaceTempView(view)
     with cached(spark.table(view)) as rows:
         charts = {name: build(rows) for name, build in CHARTS.items()}
         write_all({os.path.join(out_dir, name): frame for name, frame in charts.items()})
@@ -308,7 +310,7 @@ def run_housing_charts(
 
 def housing_chart_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the chart job; the result is its registered view of clean cities."""
-    view, _charts, _counts = run_housing_charts(spark, tables)
+    view, _charts, _counts = run_housing_charts(normalized_city_columns(spark, tables))
     return view
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from meridian.operators import distributions as D
 from meridian.operators import regression as M
-from meridian.plans.housing import CLEAN_CITIES_CTE, clean_cities, city_row_counts
-from meridian.session import input_tag, work_dir
+from meridian.operators import relational as R
+from meridian.plans.housing import CLEAN_CITIES_CTE, clean_cities, count_cities, normalized_city_columns
+from meridian.session import run_dir
 
 PENALTIES = (0.0, 100.0)
 RIDGE_PENALTY = 100.0
@@ -168,19 +169,22 @@ SELECT least(floor((log10(population) - log10(100000)) / (log10(10000000) - log1
 FROM clean, a, b WHERE population BETWEEN 100000 AND 10000000 GROUP BY ALL"""
 
 
-def run_housing_regression(spark: SparkSession, tables: str, out_dir: str | None = None) -> tuple[DataFrame, dict]:
-    """The regression notebook as a job.
+def run_housing_regression(cities: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, dict]:
+    """The regression notebook as a job, over city rows from any source under the
+    short column names.
 
     Counts raw and clean rows (failing clearly when nothing is clean), fits
     both penalties from one pass, writes every scored row with both
     predictions side by side to ``out_dir/scored``, and returns the report
     (reg_param, intercept, slope, rmse, n) with the counts.
     """
-    out_dir = out_dir or work_dir(spark, "housing_regression", input_tag(tables))
-    counts = city_row_counts(spark, tables).first().asDict()
+    spark = cities.sparkSession
+    out_dir = out_dir or run_dir(spark, "housing_regression")
+    counts = count_cities(cities).first().asDict()
     if counts["rows_clean"] == 0:
         raise ValueError("no clean city rows to fit: every row has a missing value")
-    rows, fits = fitted_models(spark, tables)
+    rows = R.drop_incomplete(cities).select("population", F.col("price").alias("label"))
+    fits = M.fit_lines(rows, "population", "label", PENALTIES)
     scored = M.compare(fits, rows, "population", ["prediction_a", "prediction_b"])
     scored.write.mode("overwrite").parquet(os.path.join(out_dir, "scored"))
     errors = M.rmse(fits, rows, "population", "label")
@@ -193,7 +197,7 @@ def run_housing_regression(spark: SparkSession, tables: str, out_dir: str | None
 
 def housing_regression_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the regression job; one report row per penalty."""
-    report, _counts = run_housing_regression(spark, tables)
+    report, _counts = run_housing_regression(normalized_city_columns(spark, tables))
     return report
 
 

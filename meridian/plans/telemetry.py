@@ -19,7 +19,7 @@ from meridian.operators import distributions as D
 from meridian.operators import relational as R
 from meridian.operators import state as S
 from meridian.plans.housing import box_stats_sql, histogram_sql
-from meridian.session import input_tag, work_dir
+from meridian.session import input_tag, run_dir, work_dir
 from meridian.sinks import saved, write_all
 from meridian.sources import READING_SCHEMA, bind_schema, read_table
 
@@ -66,20 +66,28 @@ def hot_humid_readings(spark: SparkSession, tables: str) -> DataFrame:
 HOT_HUMID_READINGS_SQL = HOT_SQL
 
 
+def warm_tuples(rows: DataFrame) -> DataFrame:
+    warm = R.where_above(rows, "temp", WARM_TEMP)
+    return R.to_tuple(warm, ["temp", "device_name", "device_id", "cca3"], ["temp", "device_name", "device_id", "cca3"])
+
+
 def warm_reading_tuples(spark: SparkSession, tables: str) -> DataFrame:
     """(temp, device_name, device_id, cca3) of readings above 25 degrees."""
-    warm = R.where_above(readings(spark, tables), "temp", WARM_TEMP)
-    return R.to_tuple(warm, ["temp", "device_name", "device_id", "cca3"], ["temp", "device_name", "device_id", "cca3"])
+    return warm_tuples(readings(spark, tables))
 
 
 WARM_READING_TUPLES_SQL = "SELECT temp, device_name, device_id, cca3 FROM device_readings WHERE temp > 25"
 
 
+def charged_by_co2(rows: DataFrame) -> DataFrame:
+    charged = R.where_above(rows, "battery_level", CHARGED_BATTERY)
+    return R.sort(R.project(charged, ["battery_level", "c02_level", "device_name"]), "c02_level", spread=True)
+
+
 def charged_devices_by_co2(spark: SparkSession, tables: str) -> DataFrame:
     """Battery, CO2 and name of readings with battery above 6, CO2 ascending
     (null first)."""
-    charged = R.where_above(readings(spark, tables), "battery_level", CHARGED_BATTERY)
-    return R.sort(R.project(charged, ["battery_level", "c02_level", "device_name"]), "c02_level", spread=True)
+    return charged_by_co2(readings(spark, tables))
 
 
 CHARGED_DEVICES_BY_CO2_SQL = """
@@ -87,10 +95,13 @@ SELECT battery_level, c02_level, device_name FROM device_readings WHERE battery_
 ORDER BY c02_level ASC NULLS FIRST"""
 
 
+def means_by_country(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cca3").agg(F.avg("temp").alias("avg_temp"), F.avg("humidity").alias("avg_humidity"))
+
+
 def country_means(spark: SparkSession, tables: str) -> DataFrame:
     """Mean temperature and humidity per country over all readings."""
-    rows = readings(spark, tables)
-    return rows.groupBy("cca3").agg(F.avg("temp").alias("avg_temp"), F.avg("humidity").alias("avg_humidity"))
+    return means_by_country(readings(spark, tables))
 
 
 COUNTRY_MEANS_SQL = "SELECT cca3, avg(temp) AS avg_temp, avg(humidity) AS avg_humidity FROM device_readings GROUP BY cca3"
@@ -277,29 +288,31 @@ def approx_country_temp_median(spark: SparkSession, tables: str) -> DataFrame:
     return D.approx_median(readings(spark, tables), "temp", ["cca3"], "median_temp")
 
 
-def run_telemetry_report(spark: SparkSession, tables: str, out_dir: str | None = None, view: str = "hot_readings") -> tuple[DataFrame, dict]:
-    """The telemetry notebook as a job.
+def run_telemetry_report(rows: DataFrame, out_dir: str | None = None, view: str = "hot_readings") -> tuple[DataFrame, dict]:
+    """The telemetry notebook as a job, over readings from any source with the
+    declared fields.
 
-    Counts readings and takes a ten-row preview, registers the hot-and-humid
-    readings as the temp view ``view``, and writes the filtered and
-    per-country result sets to ``out_dir/<name>`` (replaced each run).
+    Counts readings and takes a ten-row preview, writes the hot-and-humid
+    readings once and registers them as the temp view ``view``, and writes the
+    filtered and per-country result sets to ``out_dir/<name>`` (a new folder per
+    run unless one is named).
     Returns the view and the small results (count and preview).
     """
-    out_dir = out_dir or work_dir(spark, "telemetry_report", input_tag(tables))
-    all_rows = readings(spark, tables)
-    small = {"reading_count": reading_count(spark, tables).first()["n_readings"], "preview": R.preview(all_rows, 10)}
-    hot_rows(all_rows).createOrReplaceTempView(view)
+    spark, rows = rows.sparkSession, bind_schema(rows, READING_SCHEMA)
+    out_dir = out_dir or run_dir(spark, "telemetry_report")
+    small = {"reading_count": rows.count(), "preview": R.preview(rows, 10)}
+    saved(hot_rows(rows), "hot-readings").createOrReplaceTempView(view)
     hot = spark.table(view)
     results = {
-        "warm_reading_tuples": warm_reading_tuples(spark, tables),
-        "charged_devices_by_co2": charged_devices_by_co2(spark, tables),
-        "country_means": country_means(spark, tables),
+        "warm_reading_tuples": warm_tuples(rows),
+        "charged_devices_by_co2": charged_by_co2(rows),
+        "country_means": means_by_country(rows),
         "top_countries_hot": R.top_groups(
             hot, ["cca3"],
             [F.count("device_id").alias("number"), F.avg("humidity").alias("avg_humidity"), F.avg("temp").alias("avg_temp")],
             "number", 20, [F.col("cca3").asc_nulls_first()],
         ),
-        "high_co2_readings": R.sort(R.where_above(hot, "c02_level", HIGH_CO2).select("cca3", "c02_level"), "c02_level", descending=True),
+        "high_co2_readings": R.sort(R.where_above(hot, "c02_level", HIGH_CO2).select("cca3", "c02_level"), "c02_level", descending=True, spread=True),
         "low_battery_devices_by_country": R.top_k(
             R.group_distinct(R.where_equals(hot, "battery_level", 0), ["cca3"], "device_id", "n_devices"),
             "n_devices", 100, [F.col("cca3").asc_nulls_first()],
@@ -311,7 +324,7 @@ def run_telemetry_report(spark: SparkSession, tables: str, out_dir: str | None =
 
 def telemetry_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the telemetry report; the result is its registered hot view."""
-    view, _small = run_telemetry_report(spark, tables)
+    view, _small = run_telemetry_report(read_table(spark, tables, "device_readings"))
     return view
 
 

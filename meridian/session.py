@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -112,6 +113,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), workspace, *parts)
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the output of one run of ``job``. Runs never replace each
+    other's tables, so what an earlier run returned stays readable."""
+    return work_dir(spark, job, uuid.uuid4().hex)
+
+
 def input_tag(*paths: str) -> str:
     """Short stable tag naming the inputs of a job, so state kept for one input
     folder is never mixed with another's."""

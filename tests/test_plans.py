@@ -46,8 +46,12 @@ def test_top_k_has_no_full_sort(spark, sf01):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf01):
     plan = _plan(telemetry.country_means(spark, sf01))
     assert "partial_avg" in plan
-    box = _plan(telemetry.country_temp_box_stats(spark, sf01))
-    assert "partial_percentile" in box or "percentile" in box
+
+
+def test_exact_quantiles_never_buffer_a_group(spark, sf01):
+    for df in (telemetry.country_temp_box_stats(spark, sf01), housing.price_band_qq(spark, sf01)):
+        plan = _plan(df)
+        assert "partial_sum" in plan and "percentile" not in plan
 
 
 def test_any_twenty_is_a_plain_limit(spark, sf01):
