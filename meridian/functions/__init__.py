@@ -3,10 +3,8 @@ functions, so it runs inside whole-stage code generation with no Python per row.
 
 from meridian.functions.scalar import band, element, scale
 from meridian.functions.json import (
-    exactly_one_object,
     json_field,
     json_kind,
-    json_number,
     json_rows,
     json_set,
     json_string,
@@ -22,12 +20,10 @@ __all__ = [
     "band",
     "classify_suffix",
     "element",
-    "exactly_one_object",
     "file_name",
     "folder",
     "json_field",
     "json_kind",
-    "json_number",
     "json_rows",
     "json_set",
     "json_string",

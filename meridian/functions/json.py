@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON string literal, written as an unrolled loop with possessive
-# quantifiers so long strings neither backtrack nor exhaust the regex stack.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-
 def computed(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
     """``df``'s ``keep`` columns beside the named expressions ``exprs``,
     computed once per row.
@@ -41,125 +36,86 @@ def _vpath(field: str | None) -> str:
     matched exactly. ``None`` is the root."""
     if not field:
         return "$"
-    return "$" + "".join(f"['{part}']" for part in field.split("."))
-
-
-# Innermost-pair deletions tried before falling back to a bracket walk.
-_PAIR_PASSES = 8
-
-
-def _bracket_walk(brackets: Column) -> Column:
-    """True when the bracket string's depth returns to zero exactly once, at
-    its end, and never dips below zero (one character at a time)."""
-
-    def step(acc, ch):
-        d = acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
-        return F.struct(
-            d.alias("d"),
-            (acc["zeros"] + F.when(d == 0, 1).otherwise(0)).alias("zeros"),
-            (acc["neg"] | (d < 0)).alias("neg"),
-        )
-
-    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros"), F.lit(False).alias("neg"))
-    return F.aggregate(
-        F.split(brackets, ""), init, step, lambda acc: (acc["d"] == 0) & (acc["zeros"] == 1) & ~acc["neg"]
-    )
-
-
-def exactly_one_object(text: Column | str) -> Column:
-    """True when the text, ignoring surrounding white space, starts with ``{``
-    and its first top-level value closes at the last character.
-
-    ``try_parse_json`` reads the first value and ignores anything after it, so
-    this check rejects ``{...} x`` and ``{...}{...}``. A flat object, the
-    common case, has exactly two bracket characters, the first and the last,
-    which a character count settles without any regex. Otherwise string
-    literals are removed and only brackets kept: a single object is then
-    ``{`` + X + ``}`` with X balanced. X is reduced by deleting innermost
-    ``{}``/``[]`` pairs with a few regex passes; only nesting deeper than
-    that falls back to a per-character walk.
-    """
-    c = _col(text)
-    t = F.trim(c, F.lit(" \t\n\r"))
-    n_brackets = F.length(c) - F.length(F.translate(c, "{}[]", ""))
-    brackets = F.regexp_replace(F.regexp_replace(c, _STRING_LITERAL, ""), r"[^\[\]{}]+", "")
-    inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
-    reduced = inner
-    for _ in range(_PAIR_PASSES):
-        reduced = F.regexp_replace(reduced, r"\{\}|\[\]", "")
-    nested = brackets.startswith("{") & brackets.endswith("}") & (
-        F.when(inner == "", F.lit(True))
-        .when(reduced == "", F.lit(True))
-        .when(~reduced.rlike(r"\{\}|\[\]"), F.lit(False))
-        .otherwise(_bracket_walk(brackets))
-    )
-    return t.startswith("{") & t.endswith("}") & F.when(n_brackets == 2, F.lit(True)).otherwise(nested)
+    return "$" + "".join(f'["{part}"]' for part in field.split("."))
 
 
 def parse_object(text: Column | str) -> Column:
-    """VARIANT of the text when it is exactly one JSON object, else null."""
+    """VARIANT of the text when it is exactly one JSON object, apart from white
+    space around it; else null.
+
+    The parser reads the first value and ignores what follows, so ``{...} x``
+    would pass. The text is therefore parsed inside an array and inside an
+    object. Text after the first value can only pass in the array if it closes
+    or continues the array, and in the object if it closes or continues that:
+    nothing does both.
+    """
     t = _col(text)
-    return F.when(exactly_one_object(t), F.try_parse_json(t))
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), t, F.lit("}")))
+    is_object = F.ltrim(t, F.lit(" \t\n\r")).startswith("{")
+    return F.when(is_object & in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
+
+
+def kind_sql(doc: str, field: str | None = None) -> str:
+    """SQL text for ``json_kind``."""
+    name = f"schema_of_variant(try_variant_get({doc}, '{_vpath(field)}', 'variant'))"
+    number = f"try_variant_get({doc}, '{_vpath(field)}', 'double')"
+    return f"""CASE
+        WHEN {name} IS NULL THEN NULL
+        WHEN {name} = 'STRING' THEN 'string'
+        WHEN {name} = 'BIGINT' OR {name} LIKE 'DECIMAL(%,0)' THEN 'integer'
+        WHEN {name} = 'DOUBLE' AND {number} = floor({number}) THEN 'integer'
+        WHEN {name} = 'VOID' THEN 'null'
+        WHEN {name} = 'DOUBLE' OR {name} LIKE 'DECIMAL%' THEN 'number'
+        WHEN {name} = 'BOOLEAN' THEN 'boolean'
+        WHEN {name} LIKE 'OBJECT%' THEN 'object'
+        WHEN {name} LIKE 'ARRAY%' THEN 'array'
+        END"""
+
+
+def value_sql(doc: str, field: str, type_: str) -> str:
+    """SQL text for a field cast to ``type_``; null where it can't be."""
+    return f"try_variant_get({doc}, '{_vpath(field)}', '{type_}')"
+
+
+def json_kind(doc: str, field: str | None = None) -> Column:
+    """JSON kind of a field: ``integer`` (a number of whole value, however written:
+    ``7``, ``7.0`` or ``7e0``, but not ``7.5``), ``number``, ``string``,
+    ``boolean``, ``null``, ``object`` or ``array``; SQL null when absent.
 
+    Here and below, ``doc`` names a VARIANT column or is SQL text for one: the
+    expressions are long, and Spark parses text much faster than Python can put
+    them together."""
+    return F.expr(kind_sql(doc, field))
 
-def json_type(v: Column, field: str | None = None) -> Column:
-    """The variant type name of a field (``BIGINT``, ``DECIMAL(3,1)``,
-    ``STRING``, ``VOID`` for JSON null, ``OBJECT<...>`` ...); null when absent."""
-    return F.schema_of_variant(F.try_variant_get(v, _vpath(field), "variant"))
 
+def _value_of_kind(doc: str, field: str, kind: str, type_: str) -> Column:
+    return F.expr(f"CASE WHEN {kind_sql(doc, field)} = '{kind}' THEN {value_sql(doc, field, type_)} END")
 
-def json_kind(v: Column, field: str | None = None) -> Column:
-    """JSON kind of a field: ``integer`` (a number of whole value, however written:
-    ``7``, ``7.0`` or ``7e0``, but not ``7.5``), ``number``, ``string``,
-    ``boolean``, ``null``, ``object`` or ``array``; SQL null when absent."""
-    t = json_type(v, field)
-    as_double = F.try_variant_get(v, _vpath(field), "double")
-    return (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t == "STRING", "string")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (t.startswith("DECIMAL(") & t.endswith(",0)")), "integer")
-        .when((t == "DOUBLE") & (as_double == F.floor(as_double)), "integer")
-        .when(t == "VOID", "null")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .otherwise("other")
-    )
-
-
-def json_whole(v: Column, field: str) -> Column:
+
+def json_whole(doc: str, field: str) -> Column:
     """A whole-number field as bigint; null when absent, null, quoted,
     fractional, or out of the 64-bit range."""
-    return F.when(json_kind(v, field) == "integer", F.try_variant_get(v, _vpath(field), "bigint"))
-
-
-def json_number(v: Column, field: str) -> Column:
-    """A numeric field as double; null for any other kind."""
-    return F.when(
-        json_kind(v, field).isin("integer", "number"), F.try_variant_get(v, _vpath(field), "double")
-    )
+    return _value_of_kind(doc, field, "integer", "bigint")
 
 
-def json_string(v: Column, field: str) -> Column:
+def json_string(doc: str, field: str) -> Column:
     """A string field unchanged; null for any other kind."""
-    return F.when(json_kind(v, field) == "string", F.try_variant_get(v, _vpath(field), "string"))
+    return _value_of_kind(doc, field, "string", "string")
 
 
-def json_boolean(v: Column, field: str) -> Column:
+def json_boolean(doc: str, field: str) -> Column:
     """A boolean field; null for any other kind."""
-    return F.when(json_kind(v, field) == "boolean", F.try_variant_get(v, _vpath(field), "boolean"))
+    return _value_of_kind(doc, field, "boolean", "boolean")
 
 
-def json_string_map(v: Column, field: str) -> Column:
+def json_string_map(doc: str, field: str) -> Column:
     """An object field as ``map<string,string>``: keys kept whole (dots are
     part of the key), string values kept, other values null. Null unless the
     field is an object; ``{}`` gives an empty map."""
-    m = F.try_variant_get(v, _vpath(field), "map<string,variant>")
-    strings = F.transform_values(
-        m, lambda _k, x: F.when(F.schema_of_variant(x) == "STRING", x.cast("string"))
-    )
-    return F.when(json_kind(v, field) == "object", strings)
+    strings = "(k, x) -> CASE WHEN schema_of_variant(x) = 'STRING' THEN CAST(x AS string) END"
+    values = f"transform_values({value_sql(doc, field, 'map<string,variant>')}, {strings})"
+    return F.expr(f"CASE WHEN {kind_sql(doc, field)} = 'object' THEN {values} END")
 
 
 def variant_map(v: Column, field: str | None = None) -> Column:

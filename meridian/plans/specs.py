@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.json import computed, json_boolean, json_kind, json_string, json_string_map, json_whole, parse_object, variant_map
+from meridian.functions.json import computed, json_boolean, json_kind, json_string, json_string_map, json_whole, kind_sql, parse_object, variant_map
 from meridian.sources import read_table
 
 # Known fields and the JSON kind each must have when present and non-null.
@@ -32,10 +32,13 @@ CLUSTER_FIELD_KINDS = {
 }
 JOB_FIELD_KINDS = {
     "name": "string",
+    "existing_cluster_id": "string",
     "new_cluster": "object",
+    "new_cluster.num_workers": "integer",
     "email_notifications": "object",
     "timeout_seconds": "integer",
     "notebook_task": "object",
+    "notebook_task.notebook_path": "string",
     "max_concurrent_runs": "integer",
 }
 NAME_FIELD = {"cluster": "cluster_name", "job": "name"}
@@ -62,15 +65,15 @@ def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
         "content",
         "doc",
         d.isNotNull().alias("parse_ok"),
-        json_string(d, "cluster_name").alias("cluster_name"),
-        json_string(d, "spark_version").alias("spark_version"),
-        json_string(d, "node_type_id").alias("node_type_id"),
-        json_string(d, "driver_node_type_id").alias("driver_node_type_id"),
-        json_whole(d, "num_workers").alias("num_workers"),
-        json_whole(d, "autotermination_minutes").alias("autotermination_minutes"),
-        json_boolean(d, "enable_elastic_disk").alias("enable_elastic_disk"),
-        json_string_map(d, "spark_conf").alias("spark_conf"),
-        json_string_map(d, "custom_tags").alias("custom_tags"),
+        json_string("doc", "cluster_name").alias("cluster_name"),
+        json_string("doc", "spark_version").alias("spark_version"),
+        json_string("doc", "node_type_id").alias("node_type_id"),
+        json_string("doc", "driver_node_type_id").alias("driver_node_type_id"),
+        json_whole("doc", "num_workers").alias("num_workers"),
+        json_whole("doc", "autotermination_minutes").alias("autotermination_minutes"),
+        json_boolean("doc", "enable_elastic_disk").alias("enable_elastic_disk"),
+        json_string_map("doc", "spark_conf").alias("spark_conf"),
+        json_string_map("doc", "custom_tags").alias("custom_tags"),
     )
 
 
@@ -94,13 +97,13 @@ def job_specs(spark: SparkSession, tables: str) -> DataFrame:
         "content",
         "doc",
         d.isNotNull().alias("parse_ok"),
-        json_string(d, "name").alias("name"),
-        json_string(d, "existing_cluster_id").alias("cluster_ref"),
-        F.when(d.isNotNull(), F.coalesce(json_kind(d, "new_cluster") == "object", F.lit(False))).alias("has_new_cluster"),
-        json_whole(d, "new_cluster.num_workers").alias("new_cluster_workers"),
-        json_whole(d, "timeout_seconds").alias("timeout_seconds"),
-        json_string(d, "notebook_task.notebook_path").alias("notebook_path"),
-        json_whole(d, "max_concurrent_runs").alias("max_concurrent_runs"),
+        json_string("doc", "name").alias("name"),
+        json_string("doc", "existing_cluster_id").alias("cluster_ref"),
+        F.when(d.isNotNull(), F.coalesce(json_kind("doc", "new_cluster") == "object", F.lit(False))).alias("has_new_cluster"),
+        json_whole("doc", "new_cluster.num_workers").alias("new_cluster_workers"),
+        json_whole("doc", "timeout_seconds").alias("timeout_seconds"),
+        json_string("doc", "notebook_task.notebook_path").alias("notebook_path"),
+        json_whole("doc", "max_concurrent_runs").alias("max_concurrent_runs"),
     )
 
 
@@ -115,25 +118,20 @@ def job_spec_table(spark: SparkSession, tables: str) -> DataFrame:
     return job_specs(spark, tables).select(*JOB_SPEC_COLUMNS)
 
 
-def _bad_type(doc: Column, kinds: dict[str, str]) -> Column:
-    cond = F.lit(False)
-    for field, want in kinds.items():
-        k = json_kind(doc, field)
-        cond = cond | F.coalesce(k.isNotNull() & (k != "null") & (k != want), F.lit(False))
-    return cond
+def _bad_type(kinds: dict[str, str]) -> Column:
+    return F.expr(" OR ".join(f"coalesce({kind_sql('doc', f)} NOT IN ('null', '{kind}'), false)" for f, kind in kinds.items()))
 
 
 def _named(files: DataFrame, kind: str) -> DataFrame:
     """Spec files of one kind with their name and the checks that need only
     the document."""
-    d = F.col("doc")
     name_field = NAME_FIELD[kind]
     kinds = CLUSTER_FIELD_KINDS if kind == "cluster" else JOB_FIELD_KINDS
     return files.select(
         "path", "doc", F.lit(kind).alias("kind"),
-        json_string(d, name_field).alias("name"),
-        json_kind(d, name_field).alias("_nk"),
-        _bad_type(d, kinds).alias("_bad"),
+        json_string("doc", name_field).alias("name"),
+        json_kind("doc", name_field).alias("_nk"),
+        _bad_type(kinds).alias("_bad"),
     )
 
 
@@ -173,7 +171,7 @@ def spec_validation_report(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_conf_entries(spark: SparkSession, tables: str) -> DataFrame:
     """One row per engine setting of each cluster spec; dotted keys whole,
     non-string values null."""
-    specs = cluster_specs(spark, tables).where(F.col("parse_ok") & (json_kind(F.col("doc"), "spark_conf") == "object"))
+    specs = cluster_specs(spark, tables).where(F.col("parse_ok") & (json_kind("doc", "spark_conf") == "object"))
     entries = specs.select("path", "cluster_name", F.explode(variant_map(F.col("doc"), "spark_conf")).alias("conf_key", "_v"))
     return entries.select(
         "path", "cluster_name", "conf_key",

@@ -115,8 +115,8 @@ def test_rerun_replaces_quarantine_even_with_dynamic_overwrite(spark, scratch):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
 
 
-def test_exactly_one_object_edge_cases(spark):
-    from meridian.functions.json import exactly_one_object
+def test_only_a_single_object_parses(spark):
+    from meridian.functions.json import parse_object
 
     deep = "[" * 12 + "]" * 12
     cases = [
@@ -134,7 +134,32 @@ def test_exactly_one_object_edge_cases(spark):
         ('{"s":"a\\"b{"}', True),
         ('\t{"a":1}\r\n', True),
         ('{"a":1} 5', False),
+        ('{"a":1}, {"b":2}', False),
+        ('{"a":1}, "b":{}', False),
+        ('{"a":1}]{}', False),
+        ('{"a":1}}{}', False),
+        ("[{}]", False),
+        ("", False),
+        (None, False),
     ]
     df = spark.createDataFrame([(text,) for text, _ok in cases], "t string")
-    got = [r[0] for r in df.select(exactly_one_object("t")).collect()]
+    got = [r[0] for r in df.select(parse_object("t").isNotNull()).collect()]
     assert got == [ok for _text, ok in cases]
+
+
+def test_repeated_rows_and_null_lines_count_as_content(spark, scratch):
+    rows = [
+        (name, n, dt.datetime(2026, 3, 1, hour), line)
+        for name, hour, body in [
+            ("first", 1, [(1, "a"), (1, "a"), (2, None)]),
+            ("copy", 2, [(2, None), (1, "a"), (1, "a")]),
+            ("other", 3, [(1, "b"), (1, "b"), (2, None)]),
+            ("other copy", 4, [(1, "b"), (2, None), (1, "b")]),
+        ]
+        for n, line in body
+    ]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, arrived_at timestamp, line string").write.parquet(
+        os.path.join(scratch, "reading_lines.parquet")
+    )
+    got = sorted(tuple(r) for r in I.redelivered_files(spark, scratch).collect())
+    assert got == [("copy", "first", 3), ("other copy", "other", 3)]

@@ -64,5 +64,5 @@ def test_create_payload_is_the_file_text_and_uploads_are_listed(spark, sf01, scr
 
 def test_numbers_of_whole_value_are_whole_however_written(spark):
     df = spark.createDataFrame([('{"a": %s}' % n,) for n in ("71", "71.0", "7e1", "1.5e1", "7.5e0", "71.5", '"71"')], "t string")
-    kinds = [r[0] for r in df.select(json_kind(F.parse_json("t"), "a")).collect()]
+    kinds = [r[0] for r in df.select(json_kind("parse_json(t)", "a")).collect()]
     assert kinds == ["integer"] * 4 + ["number", "number", "string"]

@@ -50,8 +50,8 @@ def test_json_edits_keep_unknown_fields_nulls_and_dotted_keys(spark):
 
 def test_string_map_and_kinds(spark):
     df = spark.createDataFrame([(json.dumps({"m": {"a.b": "x", "n": 3}, "e": {}, "q": "5", "z": None}),)], "t string")
-    v = parse_object(F.col("t"))
-    row = df.select(
+    v = "doc"
+    row = df.select(parse_object("t").alias("doc")).select(
         json_string_map(v, "m").alias("m"), json_string_map(v, "e").alias("e"), json_kind(v, "q").alias("q"),
         json_kind(v, "z").alias("z"), json_kind(v, "absent").alias("absent"),
     ).collect()[0]
