@@ -81,17 +81,3 @@ def upsert(actual: DataFrame, desired: DataFrame, key: str, id_col: str, fields:
         F.when(from_spec, "spec").otherwise("listing").alias("origin"),
     ]
     return j.select(*cols)
-
-
-def duplicates_rejected(desired: DataFrame, key: str) -> DataFrame:
-    """``desired`` without any record whose key occurs more than once."""
-    once = desired.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") == 1).select(key)
-    return desired.join(once, key, "left_semi")
-
-
-def usable_once(df: DataFrame, key: str, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``key_count``: how many rows (within ``partition``) share the key."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition, key)
-    return df.withColumn("key_count", F.when(F.col(key).isNotNull(), F.count(F.lit(1)).over(w)))

@@ -25,11 +25,6 @@ def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select([_q(c) for c in cols])
 
 
-def project_as(df: DataFrame, exprs: Mapping[str, str | Column]) -> DataFrame:
-    """Project SQL expressions (or Columns) under new names."""
-    return df.select([(F.expr(e) if isinstance(e, str) else e).alias(name) for name, e in exprs.items()])
-
-
 def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename the columns in ``names`` (old to new), keeping column order."""
     return df.select([_q(c).alias(names.get(c, c)) for c in df.columns])
@@ -114,15 +109,6 @@ def group_means(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.avg(_q(c)).alias(f"avg({c})") for c in numeric])
 
 
-def group_summary(
-    df: DataFrame, keys: Sequence[str], count: str, means: Mapping[str, str]
-) -> DataFrame:
-    """Per key: the non-null count of ``count`` (named ``count``... see
-    ``means``) and the mean of each column in ``means`` (output name to input)."""
-    aggs = [F.count(_q(count)).alias("number")] + [F.avg(_q(src)).alias(name) for name, src in means.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def group_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str = "n_distinct") -> DataFrame:
     """Exact distinct non-null count of ``col`` per key. Spark plans it as
     two aggregations, the first keyed by (key, value), so a hot key is spread

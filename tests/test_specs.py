@@ -110,3 +110,16 @@ def test_json_field_and_array_rows(spark):
     assert df.select(json_field("doc", "$.missing")).first()[0] is None
     rows = json_rows(df, "doc", "clusters", "cluster_id string, cluster_name string", where=lambda c: c["cluster_name"] != "a")
     assert [tuple(r) for r in rows.collect()] == [("2", "b")]
+
+
+def test_nested_and_referring_job_fields_are_type_checked(spark, scratch):
+    jobs = {
+        "ok": {"name": "a", "existing_cluster_id": None, "new_cluster": {"num_workers": 2}},
+        "ref": {"name": "b", "existing_cluster_id": 5},
+        "workers": {"name": "c", "new_cluster": {"num_workers": "2"}},
+        "path": {"name": "d", "notebook_task": {"notebook_path": ["/x"]}},
+    }
+    rows = [(f"./p/jobs/{name}.json", json.dumps(doc)) for name, doc in jobs.items()]
+    spark.createDataFrame(rows, "path string, content string").write.parquet(os.path.join(scratch, "repo_files.parquet"))
+    got = {r.name: r.status for r in specs.spec_validation_report(spark, scratch).collect()}
+    assert got == {"a": "ok", "b": "bad_type", "c": "bad_type", "d": "bad_type"}
