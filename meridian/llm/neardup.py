@@ -96,6 +96,21 @@ def similar_pairs(values: np.ndarray, sets: list[np.ndarray], similar: float) ->
     return found
 
 
+def smallest_linked(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each text the smallest id among those that chains of links connect it with."""
+    order = np.argsort(ids, kind="stable")
+    near, low = near[np.ix_(order, order)], np.arange(len(ids))
+    while True:
+        lower = np.minimum(low, np.where(near, low, len(ids)).min(axis=1))
+        lower = lower[lower]
+        if (lower == low).all():
+            break
+        low = lower
+    found = np.empty_like(ids)
+    found[order] = ids[order][low]
+    return found
+
+
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
@@ -131,8 +146,9 @@ def _compare(similar: float):
                 if group["other"].iloc[0] != group["first"].iloc[0]:
                     near &= own[:, None] != own
                 ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
+                lowest = smallest_linked(near, ids)
                 for i in np.flatnonzero(near.any(axis=1)):
-                    out.append((ids[i], ids[near[i]].min(), int(copies[near[i]].sum())))
+                    out.append((ids[i], lowest[i], int(copies[near[i]].sum())))
             yield pd.DataFrame(out, columns=["id", "near", "links"])
 
     return compare

@@ -78,6 +78,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (group(i), len(near[i])) for i in sets}
 
 
+def test_drifting_versions_are_one_class(spark):
+    """In each chain only neighbours are similar, and its ends have the smallest ids."""
+    rng, rows = random.Random(6), []
+    for chain in range(40):
+        words = passage(rng, 375).split()
+        for step, place in enumerate((0, 2, 3, 1)):
+            # Each version drops 25 words in front and adds 25 behind.
+            rows.append((10 * chain + place, " ".join(words[25 * step : 25 * step + 300]), None, None, 0))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i // 10 * 10, 1 + (i % 10 > 1)) for i, *_ in rows}
+
+
 def test_least_matches_grow_with_the_values_compared():
     least = [neardup.least_matches(n, 0.8) for n in (16, 32, 64, 96)]
     assert least == sorted(least) and 0 < least[0] < 16 * 0.8 and least[-1] < 96 * 0.8
