@@ -1,9 +1,9 @@
 """Remove passages of several lines that repeat across a corpus.
 
-Each text is cut into chunks of lines. Whether a chunk ends after a line depends
-only on a hash of that line and the one before it, so a shared passage is cut
-alike wherever it stands in a text. Of the chunks of two or more lines that
-occur more than once, the first stays and the others go.
+Every two consecutive lines with a word, with the blank ones between them, form a
+pair, which is looked up in the whole corpus. A passage that an earlier text has
+shows as a run of pairs that occur earlier; it begins and ends where the run does,
+and goes as a whole. A single line that repeats between others stays.
 """
 
 from __future__ import annotations
@@ -15,73 +15,61 @@ from meridian.llm.text import bind
 from meridian.sinks import saved
 from meridian.sources import read_table
 
-# A chunk ends after one line in so many, on average.
-CHUNK_LINES = 4
 
-
-def line_chunks(text: Column, every: int = CHUNK_LINES) -> Column:
-    """Array of (at, text): the text's chunks in order, each with the number of
-    its first line. Joined by line feeds they give the text again."""
-
-    def cut(lines: Column) -> Column:
-        last = lambda i, back: F.xxhash64(F.get(lines, i - back))
-        ends_before = lambda i: (i == 0) | ((i > 1) & (F.pmod(F.xxhash64(last(i, 2), last(i, 1)), F.lit(every)) == 0))
-        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends_before)
-        return bind(
-            starts,
-            lambda s: F.transform(
-                s,
-                lambda at, k: F.struct(
-                    at.alias("at"),
-                    F.array_join(F.slice(lines, at + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - at), "\n").alias("text"),
-                ),
-            ),
-        )
-
-    return bind(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
+def line_pairs(lines: Column) -> Column:
+    """Array of (at, end): the numbers of every two consecutive lines with a word.
+    ``lines`` should be bound (see ``bind``)."""
+    worded = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+    return bind(
+        worded,
+        lambda w: F.transform(
+            F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda at, k: F.struct(at.alias("at"), F.get(w, k + 1).alias("end"))
+        ),
+    )
 
 
-def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text", every: int = CHUNK_LINES) -> DataFrame:
-    """``docs`` with the repeated chunks cut out of ``text``.
+def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``.
 
-    A chunk counts when at least two of its lines have a word. The copy in the
-    smallest id stays, and the earliest within it. Texts are compared whole, not
-    by hash. Null texts stay null; a text that was all repeats becomes empty;
-    rows without an id stay as they are. Rows that share an id and a text count
-    as one. Other columns pass through.
+    A line goes if it and a neighbour, blank lines aside, stand together in a text
+    with a smaller id or earlier in the same text. So the first copy of every line
+    stays. Texts are compared whole, not by hash. Null texts stay null; a text that
+    was all repeats becomes empty; rows without an id stay as they are. Rows that
+    share an id and a text count as one. Other columns pass through.
     """
-    key = F.col("id")
-    several = lambda chunk: F.size(F.filter(F.split(chunk["text"], "\n"), lambda line: line.rlike(r"\S"))) > 1
-    own = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
-    chunk = F.col("chunk")
-    # Hashes alone tell which chunks can repeat; only their texts are moved. What is
+    split = lambda text: F.split(F.coalesce(text, F.lit("")), "\n")
+    joined = lambda lines, pair: F.array_join(F.slice(lines, pair["at"] + 1, pair["end"] - pair["at"] + 1), "\n")
+    own = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where(F.col("id").isNotNull())
+    # Hashes alone tell which pairs can repeat; only their texts are moved. What is
     # listed per document grows with the corpus, so it's merged and never broadcast.
-    hashed = own.select("id", F.explode(F.transform(
-        F.filter(line_chunks(F.col("text"), every), several),
-        lambda c: F.struct(c["at"].alias("at"), F.xxhash64(c["text"]).alias("hash")),
-    )).alias("chunk")).select("id", "chunk.*")
-    hashed = saved(hashed, "line-chunks")
+    hashed = own.select("id", "version", F.inline(bind(split(F.col("text")), lambda lines: F.transform(
+        line_pairs(lines), lambda p: F.struct(p["at"].alias("at"), p["end"].alias("end"), F.xxhash64(joined(lines, p)).alias("hash"))
+    ))))
+    hashed = saved(hashed, "line-pairs")
     twice = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    suspects = saved(hashed.join(twice, "hash", "left_semi").groupBy("id").agg(F.collect_set("at").alias("ats")), "suspects")
+    suspects = hashed.join(twice, "hash", "left_semi").groupBy("id", "version").agg(F.collect_set(F.struct("at", "end")).alias("pairs"))
     found = saved(
-        own.join(suspects.hint("merge"), "id")
-        .select("id", F.explode(F.filter(line_chunks(F.col("text"), every), lambda c: F.array_contains(F.col("ats"), c["at"]))).alias("chunk"))
-        .select("id", "chunk.*"),
-        "repeated-chunks",
+        own.join(saved(suspects, "suspects").hint("merge"), ["id", "version"])
+        .select("id", "version", F.inline(bind(split(F.col("text")), lambda lines: F.transform(
+            F.col("pairs"), lambda p: F.struct(p["at"].alias("at"), p["end"].alias("end"), joined(lines, p).alias("text"))
+        )))),
+        "repeated-pairs",
     )
-    first = found.groupBy("text").agg(F.min(F.struct("id", "at")).alias("first"))
+    place = F.struct("id", "version", "at")
+    first = found.groupBy("text").agg(F.min(place).alias("first"))
     gone = (
-        found.join(first, "text").where(F.struct("id", "at") != F.col("first"))
-        .groupBy("id").agg(F.collect_set(F.struct("at", F.xxhash64("text").alias("hash"))).alias("gone"))
-    )
-    gone = saved(gone.withColumnRenamed("id", "gone_id"), "dropped-chunks")
-    packed = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"))
-    stays = F.filter(
-        line_chunks(F.col("row")[text], every),
-        lambda c: ~F.array_contains(F.col("gone"), F.struct(c["at"].alias("at"), F.xxhash64(c["text"]).alias("hash"))),
+        found.join(first, "text").where(place != F.col("first"))
+        .groupBy(F.col("id").alias("gone_id"), F.col("version").alias("gone_version"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("at", "end")))).alias("gone"))
     )
-    left = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(F.array_join(F.transform(stays, lambda c: c["text"]), "\n"))
-    return packed.join(gone.hint("merge"), key == F.col("gone_id"), "left").select(
+    gone = saved(gone, "dropped-lines")
+    packed = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), F.xxhash64(text).alias("version"))
+    stays = bind(split(F.col("row")[text]), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)), "\n"
+    ))
+    left = F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(stays)
+    same = (F.col("id") == F.col("gone_id")) & (F.col("version") == F.col("gone_version"))
+    return packed.join(gone.hint("merge"), same, "left").select(
         *[(left.alias(c) if c == text else F.col("row")[c].alias(c)) for c in docs.columns]
     )
 

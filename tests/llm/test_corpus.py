@@ -109,18 +109,29 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert order(mix) == order(again)
 
 
-def test_chunks_join_to_the_text_and_later_copies_go(spark):
+def test_later_copies_of_a_passage_go_whole(spark):
     rng = random.Random(2)
-    shared = "\n".join(passage(rng, 8) for _ in range(30))
-    rows = [(i, "\n".join([passage(rng, 8) for _ in range(i)] + [shared, f"end {i}"]), None, None, 0) for i in range(4)] + [(9, None, None, None, 0)]
-    table = spark.createDataFrame(rows, SCHEMA)
-    joined = F.array_join(F.transform(lines.line_chunks(F.col("text")), lambda c: c["text"]), "\n")
-    assert table.where(joined != F.col("text")).isEmpty()
-    out = {r.doc_id: r.text for r in lines.drop_repeated_chunks(table).collect()}
-    assert out[0] == rows[0][1] and out[9] is None
-    for i in (1, 2, 3):
-        own = rows[i][1].replace(shared, "").split()
-        assert len(out[i]) < 0.6 * len(rows[i][1]) and not Counter(own) - Counter(out[i].split())
+    shared = {n: "\n".join(passage(rng, 8) for _ in range(n)) for n in (2, 3, 30)}
+    own = [["\n".join(passage(rng, 8) for _ in range(i + 1)) for _ in range(4)] for i in range(4)]
+    rows = [(i, "\n".join([o[0], shared[2], o[1], shared[3], o[2], shared[30], o[3]]), None, None, 0) for i, o in enumerate(own)]
+    out = {r.doc_id: r.text for r in lines.drop_repeated_chunks(spark.createDataFrame(rows + [(9, None, None, None, 0)], SCHEMA)).collect()}
+    assert out == {0: rows[0][1], 9: None} | {i: "\n".join(own[i]) for i in (1, 2, 3)}
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(7)
+    rows = [(i, "\n".join(rng.choice(["", " ", *"abcdefghijkl"]) for _ in range(rng.randint(0, 12))), None, None, 0) for i in range(60)]
+    seen, want = set(), {}
+    for i, text, *_ in rows:
+        all_, gone = text.split("\n"), set()
+        worded = [k for k, line in enumerate(all_) if line.strip()]
+        for at, end in zip(worded, worded[1:]):
+            pair = tuple(all_[at : end + 1])
+            gone |= set(range(at, end + 1)) if pair in seen else set()
+            seen.add(pair)
+        want[i] = "\n".join(line for k, line in enumerate(all_) if k not in gone)
+    table = spark.createDataFrame(rows + rows[:3], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in lines.drop_repeated_chunks(table).collect()) == sorted([*want.items(), *[(i, want[i]) for i in range(3)]])
 
 
 def test_contained_items_equal_brute_force(spark):
