@@ -157,7 +157,8 @@ def _split_large(places: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         lower = wide.where(F.length("behind") >= rest).withColumn("high", F.col("middle") - 1).withColumn(
             "place", F.xxhash64("place", F.lit(2), F.expr(f"substring(behind, 1, {SIDE + 1} - middle)")))
         halves = saved(upper.unionByName(lower).drop("middle"), "split-groups")
-        twice = halves.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        # One row can stand for several places of its text.
+        twice = halves.groupBy("place").agg(F.sum(F.size("ats")).alias("n")).where("n > 1")
         places = saved(halves.join(twice.select("place"), "place", "left_semi"), "split-groups")
     spans = places.where("false").select("id", F.col("low").alias("start"), F.col("low").alias("end"))
     for part in known:

@@ -45,6 +45,21 @@ def texts_of(docs) -> dict[int, str]:
 
 @pytest.mark.parametrize("limit", [20_000, 3])
 def test_repeated_bytes_equal_brute_force(docs, limit):
+    assert_repeats_equal_brute_force(docs, limit)
+
+
+@pytest.mark.parametrize("limit", [20_000, 3])
+def test_repeats_within_one_text_of_a_common_passage(spark, limit):
+    rng = random.Random(8)
+    text = passage(rng, 4000)
+    # A stretch whose only anchor lies in the part that other texts share.
+    at = next(a for a in range(len(text)) if repeats.anchors(text[a : a + 527].encode())[0].tolist() == [127])
+    stretch = text[at : at + 527]
+    texts = [passage(rng, 60) + stretch[120:410] + passage(rng, 60) for _ in range(8)] + [stretch + passage(rng, 60) + stretch]
+    assert_repeats_equal_brute_force(spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA), limit)
+
+
+def assert_repeats_equal_brute_force(docs, limit):
     data, n = {i: t.encode() for i, t in texts_of(docs).items()}, repeats.LENGTH
     times = Counter(d[k : k + n] for d in data.values() for k in range(len(d) - n + 1))
     for row in repeats.drop_repeats(docs, limit=limit).collect():
