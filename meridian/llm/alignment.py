@@ -108,11 +108,14 @@ class Aligner:
             return _NOTHING
         a, b = np.array(list_a), np.array(list_b)
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        cuts = np.intersect1d(ends_a, ends_b)
+        cuts = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         many_a, many_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
         n_links = int((many_a * many_b).sum())
-        return len(a), len(b), len(cuts), n_links, self._digest(a, b, group_a, group_b, many_a, many_b), *self._pairs(a, b, group_a, group_b)
+        written = self._digest(a, b, group_a, group_b, many_a, many_b)
+        # Equal tokens of a group go together when a long group would make many links.
+        together = n_links > 8 * (len(a) + len(b))
+        return len(a), len(b), len(cuts), n_links, written, *_pairs((group_a << 32) | a, (group_b << 32) | b, together)
 
     def _digest(self, a, b, group_a, group_b, many_a, many_b) -> str:
         upto_a, upto_b = np.cumsum(many_a), np.cumsum(many_b)
@@ -124,16 +127,21 @@ class Aligner:
         written = "".join(map(self.written.__getitem__, codes.tolist()))
         return hashlib.sha256(written[:-1].encode()).hexdigest()
 
-    def _pairs(self, a, b, group_a, group_b) -> tuple[np.ndarray, np.ndarray]:
-        # Equal tokens of a group are taken together first, so that a long group of
-        # few different tokens makes few pairs.
-        (key_a, times_a), (key_b, times_b) = (np.unique((g << 32) | t, return_counts=True) for g, t in ((group_a, a), (group_b, b)))
-        start, end = np.searchsorted(key_b >> 32, key_a >> 32), np.searchsorted(key_b >> 32, key_a >> 32, "right")
-        many = end - start
-        at_a = np.repeat(np.arange(len(key_a)), many)
-        at_b = np.arange(len(at_a)) - np.repeat(np.cumsum(many) - many, many) + start[at_a]
-        pairs, at = np.unique((key_a[at_a] << 32) | (key_b[at_b] & 0xFFFFFFFF), return_inverse=True)
-        return pairs, np.bincount(at, times_a[at_a] * times_b[at_b]).astype(np.int64)
+
+def _pairs(a: np.ndarray, b: np.ndarray, together: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of tokens that share a group, and how many links each has.
+    ``a`` and ``b`` hold group and token, in order of the groups."""
+    (a, times_a), (b, times_b) = (np.unique(x, return_counts=True) if together else (x, None) for x in (a, b))
+    groups_a, groups_b = a >> 32, b >> 32
+    start = np.searchsorted(groups_b, groups_a)
+    many = np.searchsorted(groups_b, groups_a, "right") - start
+    at_a = np.repeat(np.arange(len(a)), many)
+    at_b = np.arange(len(at_a)) - np.repeat(np.cumsum(many) - many - start, many)
+    linked = (a[at_a] << 32) | (b[at_b] & 0xFFFFFFFF)
+    if not together:
+        return np.unique(linked, return_counts=True)
+    pairs, at = np.unique(linked, return_inverse=True)
+    return pairs, np.bincount(at, times_a[at_a] * times_b[at_b]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
