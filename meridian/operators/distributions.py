@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meridian.operators.ranking import running_total
+from meridian.sinks import saved
 
 # Cumulative probabilities 0, 0.05, ..., 1 (21 values, two decimals).
 DEFAULT_PROBS = [round(i * 0.05, 2) for i in range(21)]
@@ -45,28 +45,49 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 def ranked_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """``value_counts`` with ``_n``, how many values the group has, and
-    ``_before``, how many of them are smaller."""
+    ``_before``, how many of them are smaller.
+
+    The counts are dealt to tasks by ranges of group and value. One small table, a row
+    per range and group in it, tells what a group has in earlier ranges and in all."""
     order = [*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc()]
-    placed = running_total(value_counts(df, value, by), order, F.col("weight"), "_upto")
-    groups = placed.groupBy(*by).agg(F.sum("weight").alias("_n"), F.min(F.col("_upto") - F.col("weight")).alias("_start"))
-    # Without keys this is a single row.
-    joined = placed.alias("c").join((groups if by else F.broadcast(groups)).alias("g"), _same_group("c", "g", by))
-    return joined.select("c.*", "g._n", (F.col("c._upto") - F.col("c.weight") - F.col("g._start")).alias("_before")).drop("_upto")
+    dealt = value_counts(df, value, by).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    dealt = saved(dealt, "value-ranges")
+    group = Window.partitionBy(*by)
+    sums = dealt.groupBy(*by, "_range").agg(F.sum("weight").alias("_sum"))
+    sums = sums.select(
+        *by, "_range", F.sum("_sum").over(group).alias("_n"),
+        (F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")).alias("_earlier"),
+    )
+    so_far = Window.partitionBy("_range", *by).orderBy(value)
+    ranked = dealt.withColumn("_upto", F.sum("weight").over(so_far)).alias("c")
+    joined = ranked.join(sums.alias("s"), (F.col("c._range") == F.col("s._range")) & _same_group("c", "s", by))
+    return joined.select("c.*", "s._n", (F.col("s._earlier") + F.col("c._upto") - F.col("c.weight")).alias("_before")).drop("_upto", "_range")
+
+
+def _share(p: Column) -> Column:
+    """How much a row of ``ranked_counts`` counts towards the value at position
+    p * (n - 1) of its group's sorted values, interpolated linearly between the two
+    neighbours of that position; null if it is neither."""
+    position = p * (F.col("_n") - 1)
+    low, end = F.floor(position), F.col("_before") + F.col("weight")
+    # The lower neighbour has the rank ``low``; if it is the group's last value, the position is whole.
+    has_low, has_next = (low >= F.col("_before")) & (low < end), (low + 1 >= F.col("_before")) & (low + 1 < end)
+    above = position - low
+    return F.when(has_low, F.when(has_next, 1.0).otherwise(1 - above)).when(has_next & (above > 0), above)
 
 
 def quantile_at(value: str, p: float) -> Column:
-    """Aggregate over ``ranked_counts``: the value at position p * (n - 1) of the
-    sorted values, interpolated linearly between its two neighbours."""
-    position = F.lit(float(p)) * (F.col("_n") - 1)
-    low = F.floor(position)
-    above = position - low
-    holds = lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("weight"))
-    share = (
-        F.when(holds(low) & ((above == 0) | holds(low + 1)), 1.0)
-        .when(holds(low), 1 - above)
-        .when(holds(low + 1) & (above > 0), above)
-    )
-    return F.sum(F.col(value).cast("double") * share)
+    """Aggregate over ``ranked_counts``: the group's value at ``p``."""
+    return F.sum(F.col(value).cast("double") * _share(F.lit(float(p))))
+
+
+def quantile_rows(counts: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """(group..., p, value) for every ``p``, from ``ranked_counts``. Only the neighbours
+    of the wanted positions are kept and added up."""
+    grid = F.array(*[F.lit(float(p)) for p in probs])
+    shares = F.filter(F.transform(grid, lambda p: F.struct(p.alias("p"), _share(p).alias("_share"))), lambda s: s["_share"].isNotNull())
+    near = counts.select(*by, F.col(value).cast("double").alias("_value"), F.inline(shares))
+    return near.groupBy(*by, "p").agg(F.sum(F.col("_value") * F.col("_share")).alias("value"))
 
 
 def region_values(df: DataFrame, region: str, value: str | None = None, agg: str = "avg", name: str = "value") -> DataFrame:
@@ -156,12 +177,7 @@ def histogram(df: DataFrame, value: str, bins: int = 20, by: Sequence[str] = ())
 def quantiles(df: DataFrame, value: str, probs: Sequence[float] = DEFAULT_PROBS, by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantile curve per group: one row per
     (group, p). Values never decrease as p grows."""
-    by = list(by)
-    curve = ranked_counts(df, value, by).groupBy(*by).agg(F.array(*[quantile_at(value, p) for p in probs]).alias("_q"))
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    return curve.select(*by, F.posexplode("_q").alias("_i", "value")).select(
-        *by, F.element_at(probs_col, F.col("_i") + 1).alias("p"), "value"
-    )
+    return quantile_rows(ranked_counts(df, value, by), value, probs, by)
 
 
 def qq(df: DataFrame, value: str, in_a: Column, probs: Sequence[float] = DEFAULT_PROBS) -> DataFrame:
@@ -169,16 +185,12 @@ def qq(df: DataFrame, value: str, in_a: Column, probs: Sequence[float] = DEFAULT
     (``value_a``) and where it is false (``value_b``) on the same grid; a side
     with no rows gives nulls."""
     flagged = present(df, value).select(F.col(value).cast("double").alias("v"), in_a.alias("a"))
-    p = list(probs)
-    sides = ranked_counts(flagged, "v", ["a"]).groupBy("a").agg(F.array(*[quantile_at("v", x) for x in p]).alias("q"))
-    side = lambda is_a: F.first(F.when(F.col("a") == is_a, F.col("q")), ignorenulls=True)
-    both = sides.agg(side(True).alias("qa"), side(False).alias("qb"))
-    probs_col = F.array(*[F.lit(float(x)) for x in p])
-    return both.select(F.posexplode(probs_col).alias("_i", "p"), "qa", "qb").select(
-        "p",
-        F.element_at("qa", F.col("_i") + 1).alias("value_a"),
-        F.element_at("qb", F.col("_i") + 1).alias("value_b"),
-    )
+    sides = quantile_rows(ranked_counts(flagged, "v", ["a"]), "v", probs, ["a"])
+    # Both curves in one row, so that positions without a value still get a pair.
+    curve = lambda is_a: F.map_from_entries(F.collect_list(F.when(F.col("a") == is_a, F.struct("p", "value"))))
+    both = sides.agg(curve(True).alias("qa"), curve(False).alias("qb"))
+    grid = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    return both.select("qa", "qb", grid).select("p", F.try_element_at("qa", F.col("p")).alias("value_a"), F.try_element_at("qb", F.col("p")).alias("value_b"))
 
 
 def shares(df: DataFrame, by: Sequence[str], value: str | None = None) -> DataFrame:
