@@ -153,19 +153,15 @@ def bin_index(v: Column, lo: float, hi: float, bins: int) -> Column:
 
 def histogram(df: DataFrame, value: str, bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Bin counts per group over ``bins`` equal-width bins whose edges are
-    shared by all groups; empty bins are omitted."""
+    shared by all groups; empty bins are omitted. The rows are read once: both
+    the edges and the bins follow from how often each value occurs."""
     by = list(by)
-    clean = present(df, value)
-    lo, hi = value_range(clean, value)
-    if lo is None:
-        return clean.select(
-            *by,
-            F.lit(0).alias("bin"), F.lit(0.0).alias("bin_low"), F.lit(0.0).alias("bin_high"),
-            F.lit(0).cast("bigint").alias("n"),
-        ).limit(0)
+    counts = saved(value_counts(df, value, by), "value-counts")
+    lo, hi = value_range(counts, value)
+    lo, hi = (0.0, 0.0) if lo is None else (lo, hi)
     width = (hi - lo) / bins
-    counted = clean.groupBy(*by, bin_index(F.col(value), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(
+    binned = counts.groupBy(*by, bin_index(F.col(value), lo, hi, bins).alias("bin")).agg(F.sum("weight").alias("n"))
+    return binned.select(
         *by,
         "bin",
         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_low"),

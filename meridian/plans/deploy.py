@@ -12,15 +12,16 @@ as target paths and written as upload tables, replaced on each run.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions import classify_suffix, file_name, json_set, json_wrap, project, rebase, variant_map
+from meridian.functions import classify_suffix, file_name, json_rows, json_set, json_wrap, project, rebase, variant_map
 from meridian.operators import reconcile as C
-from meridian.plans.specs import cluster_specs, job_specs, repo_files
+from meridian.plans.specs import cluster_specs, cluster_specs_of, job_specs, job_specs_of, repo_files
 from meridian.session import run_dir
-from meridian.sinks import write_all
+from meridian.sinks import saved, write_all
 from meridian.sources import read_table
 
 INIT_SCRIPT_ROOT = "dbfs:/init-scripts"
@@ -55,12 +56,16 @@ def _quarantine_reason(name: str):
 # --- clusters ----------------------------------------------------------------
 
 
-def cluster_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    """Cluster specs with their quarantine reason (null when usable)."""
-    specs = _with_name_counts(cluster_specs(spark, tables), "cluster_name")
+def cluster_candidates_of(repo: DataFrame) -> DataFrame:
+    """Cluster specs among the files with their quarantine reason (null when usable)."""
+    specs = _with_name_counts(cluster_specs_of(repo), "cluster_name")
     return specs.withColumn("reason", _quarantine_reason("cluster_name"))
 
 
+def cluster_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    return cluster_candidates_of(repo_files(spark, tables))
+
+
 def usable_cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
     """Parsable cluster specs with a string name no other spec file uses."""
     return cluster_candidates(spark, tables).where(F.col("reason").isNull())
@@ -157,11 +162,16 @@ def dangling_cluster_refs(spark: SparkSession, tables: str) -> DataFrame:
     return C.unmatched(specs, cluster_listing(spark, tables), "cluster_ref", "cluster_name").select("path", "name", "cluster_ref")
 
 
-def job_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    specs = _with_name_counts(job_specs(spark, tables), "name")
+def job_candidates_of(repo: DataFrame) -> DataFrame:
+    """Job specs among the files with their quarantine reason (null when usable)."""
+    specs = _with_name_counts(job_specs_of(repo), "name")
     return specs.withColumn("reason", _quarantine_reason("name"))
 
 
+def job_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    return job_candidates_of(repo_files(spark, tables))
+
+
 def _job_plan_from(candidates: DataFrame, clusters: DataFrame, jobs_listing: DataFrame) -> DataFrame:
     usable = candidates.where(F.col("reason").isNull())
     resolved = C.resolve(usable, clusters, "cluster_ref", "cluster_name", "cluster_id", out="cluster_id")
@@ -257,14 +267,22 @@ def job_upsert_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 # --- notebooks and init scripts ------------------------------------------------
 
 
-def notebook_files(spark: SparkSession, tables: str) -> DataFrame:
+def in_notebooks(repo: DataFrame) -> DataFrame:
     """Every file under a notebooks folder, empty and hidden names included."""
-    return repo_files(spark, tables).where(F.col("path").contains("/notebooks/"))
+    return repo.where(F.col("path").contains("/notebooks/"))
+
+
+def notebook_files(spark: SparkSession, tables: str) -> DataFrame:
+    return in_notebooks(repo_files(spark, tables))
 
 
 def notebook_plan(spark: SparkSession, tables: str, root: str = "") -> DataFrame:
-    files = notebook_files(spark, tables)
-    return files.select(
+    return notebook_uploads(repo_files(spark, tables), root)
+
+
+def notebook_uploads(repo: DataFrame, root: str = "") -> DataFrame:
+    """Where to upload every file under a notebooks folder."""
+    return in_notebooks(repo).select(
         "path", rebase("path", root).alias("target_path"), classify_suffix("path").alias("language"), "length", "content"
     )
 
@@ -295,8 +313,8 @@ def notebook_deploy_job(spark: SparkSession, tables: str) -> DataFrame:
     return run_notebook_deploy(spark, tables)
 
 
-def init_script_plan(spark: SparkSession, tables: str, root: str = INIT_SCRIPT_ROOT) -> DataFrame:
-    files = repo_files(spark, tables).where(F.col("path").contains("/init-scripts/"))
+def init_script_uploads(repo: DataFrame, root: str = INIT_SCRIPT_ROOT) -> DataFrame:
+    files = repo.where(F.col("path").contains("/init-scripts/"))
     return files.select(
         "path",
         project("path").alias("project"),
@@ -310,7 +328,7 @@ def run_init_script_deploy(spark: SparkSession, tables: str, root: str = INIT_SC
     """Write the init-script upload table (overwrite), then list the uploaded
     set per target folder from what was written."""
     out_dir = out_dir or run_dir(spark, "init_script_deploy")
-    init_script_plan(spark, tables, root).write.mode("overwrite").parquet(os.path.join(out_dir, "upload"))
+    init_script_uploads(repo_files(spark, tables), root).write.mode("overwrite").parquet(os.path.join(out_dir, "upload"))
     uploaded = spark.read.parquet(os.path.join(out_dir, "upload"))
     listed = os.path.join(out_dir, "listing")
     uploaded.groupBy(F.regexp_extract("target_path", r"^(.*)/[^/]*$", 1).alias("folder")).agg(
@@ -326,6 +344,70 @@ def init_script_deploy_job(spark: SparkSession, tables: str) -> DataFrame:
     return uploaded
 
 
+# --- the whole release ---------------------------------------------------------
+
+CLUSTER_FIELDS = (
+    "cluster_id string, cluster_name string, state string, spark_version string, node_type_id string, cluster_source string, "
+    "num_workers bigint, autotermination_minutes bigint, start_time bigint"
+)
+JOB_LISTING_FIELDS = (
+    "job_id bigint, created_time bigint, settings struct<name: string, existing_cluster_id: string, timeout_seconds: bigint, "
+    "max_concurrent_runs: bigint, notebook_task: struct<notebook_path: string, revision_timestamp: bigint>>"
+)
+
+
+def read_listing(spark: SparkSession, path: str, field: str, schema: str) -> DataFrame:
+    """The rows of JSON listing responses, documents such as ``{"clusters": [...]}``,
+    one or more files of them. Each document is unpacked by one task; its rows are then
+    dealt to all tasks. An absent ``field``, as in an empty listing, gives no rows."""
+    documents = spark.read.text(path, wholetext=True)
+    return json_rows(documents, "value", field, schema).hint("rebalance")
+
+
+def run_release_plan(repo: DataFrame, clusters: DataFrame, jobs: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The release in its order: (stage, path, action, target, cluster_found), one row
+    per stage and file in it.
+
+    Stage 1 uploads init scripts, 2 creates or edits clusters, 3 uploads notebooks and 4
+    creates or resets jobs. ``cluster_found`` says for a job that names a cluster whether
+    one of that name exists or is created in stage 2. Writes the plan, the rejected specs
+    with their reason, and the jobs without a cluster, under ``out_dir``; returns the plan
+    as written.
+    """
+    spark = repo.sparkSession
+    out_dir = out_dir or run_dir(spark, "release_plan")
+    cluster_specs = saved(cluster_candidates_of(repo), "cluster-candidates")
+    job_specs = saved(job_candidates_of(repo), "job-candidates")
+    cluster_changes = saved(_plan_clusters(cluster_specs.where("reason IS NULL"), clusters).select("path", "cluster_name", "action", "cluster_id"), "cluster-changes")
+    job_changes = _job_plan_from(job_specs, clusters, jobs)
+
+    names = clusters.select("cluster_name").unionByName(cluster_changes.where("action = 'create'").select("cluster_name"))
+    names = names.where("cluster_name IS NOT NULL").distinct().select(F.col("cluster_name").alias("_known"))
+    job_changes = job_changes.join(names, F.col("cluster_ref") == F.col("_known"), "left")
+    found = F.when(F.col("cluster_ref").isNotNull(), F.col("_known").isNotNull())
+
+    row = lambda stage, action, target, found=F.lit(None).cast("boolean"): [
+        F.lit(stage).alias("stage"), "path", action.alias("action"), target.cast("string").alias("target"), found.alias("cluster_found")
+    ]
+    upload, reject, nothing = F.lit("upload"), F.lit("reject"), F.lit(None)
+    stages = [
+        init_script_uploads(repo).select(*row(1, upload, F.col("target_path"))),
+        cluster_changes.select(*row(2, F.col("action"), F.col("cluster_id"))),
+        cluster_specs.where("reason IS NOT NULL").select(*row(2, reject, nothing)),
+        notebook_uploads(repo).select(*row(3, upload, F.col("target_path"))),
+        job_changes.select(*row(4, F.col("action"), F.col("job_id"), found)),
+        job_specs.where("reason IS NOT NULL").select(*row(4, reject, nothing)),
+    ]
+    path = lambda name: os.path.join(out_dir, name)
+    reduce(DataFrame.unionByName, stages).write.mode("overwrite").parquet(path("plan"))
+    plan = spark.read.parquet(path("plan"))
+    write_all({
+        path("quarantine"): cluster_specs.select("path", "reason", "content").unionByName(job_specs.select("path", "reason", "content")).where("reason IS NOT NULL"),
+        path("jobs_without_cluster"): plan.where("stage = 4 AND NOT cluster_found").select("path").join(job_specs.select("path", "name", "cluster_ref"), "path"),
+    })
+    return plan
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------
 
 _DOC = "CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' THEN content END"

@@ -18,6 +18,7 @@ from meridian.operators import regression as M
 from meridian.operators import relational as R
 from meridian.plans.housing import CLEAN_CITIES_CTE, clean_cities, count_cities, normalized_city_columns
 from meridian.session import run_dir
+from meridian.sources import read_csv
 
 PENALTIES = (0.0, 100.0)
 RIDGE_PENALTY = 100.0
@@ -205,3 +206,57 @@ HOUSING_REGRESSION_JOB_SQL = FITS_SQL + """
 SELECT reg_param, my - slope * mx AS intercept, slope,
        sqrt(avg(power(price - ((my - slope * mx) + slope * population), 2))) AS rmse, any_value(n) AS n
 FROM clean, fit GROUP BY reg_param, mx, my, slope"""
+
+
+def price_model_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    """Both models fitted without one state and scored on it, for every state. On its
+    own training rows the unpenalized model can never lose; here it can."""
+    cities = clean_cities(spark, tables)
+    return M.held_out_fits(cities, "population", "price", "state_code", PENALTIES)
+
+
+PRICE_MODEL_HOLDOUT_SQL = f"""
+WITH {CLEAN_CITIES_CTE},
+s AS (SELECT DISTINCT state_code AS held FROM clean),
+st AS (SELECT held, count(population)::BIGINT AS n_train, avg(population::DOUBLE) AS mx, avg(price) AS my,
+              count(DISTINCT population) AS nx, count(DISTINCT price) AS ny,
+              regr_slope(price, population::DOUBLE) AS s, stddev_pop(price) AS sy
+       FROM s LEFT JOIN clean ON state_code <> held GROUP BY held),
+fit AS (
+  SELECT held, n_train, mx, my, L AS reg_param,
+         CASE WHEN nx < 2 THEN NULL WHEN ny < 2 THEN 0.0 WHEN L = 0 THEN s ELSE s / (1 + L / sy) END AS slope
+  FROM st, (SELECT unnest([0.0, 100.0]::DOUBLE[]) AS L))
+SELECT held AS state_code, reg_param, any_value(n_train) AS n_train, count(*)::BIGINT AS n_test,
+       any_value(my - slope * mx) AS intercept, any_value(slope) AS slope,
+       sqrt(avg(power(price - ((my - slope * mx) + slope * population), 2))) AS rmse
+FROM fit JOIN clean ON state_code = held GROUP BY held, reg_param"""
+
+
+# The city price file's header and types.
+CITY_FILE_SCHEMA = (
+    "`2014 rank` int, City string, State string, `State Code` string, `2014 Population estimate` int, `2015 median sales price` double"
+)
+CITY_FILE_COLUMNS = {
+    "2014_rank": "rank", "City": "city", "State": "state", "State_Code": "state_code",
+    "2014_Population_estimate": "population", "2015_median_sales_price": "price",
+}
+
+
+def run_city_file_model(spark: SparkSession, path: str, out_dir: str | None = None) -> tuple[DataFrame, dict]:
+    """From a city price file to scored cities: a model of price on population and
+    state, fitted to all clean rows.
+
+    Reads the CSV file by its header, counts raw and clean rows (failing clearly when
+    nothing is clean), and writes the scored rows to ``out_dir/scored``. Returns them
+    as written, with the counts. Within each state the errors add up to zero.
+    """
+    out_dir = out_dir or run_dir(spark, "city_file_model")
+    cities = R.rename(R.normalize_names(read_csv(spark, path, CITY_FILE_SCHEMA, line_break="\n")), CITY_FILE_COLUMNS)
+    counts = count_cities(cities).first().asDict()
+    if counts["rows_clean"] == 0:
+        raise ValueError(f"no clean city rows in {path}: every row has a missing value")
+    clean = R.drop_incomplete(cities).select("state_code", "population", "price")
+    model = M.fit_with_category(clean, ["population"], "price", "state_code")
+    scored = os.path.join(out_dir, "scored")
+    M.predict_with_category(model, clean, ["population"], "state_code").write.mode("overwrite").parquet(scored)
+    return spark.read.parquet(scored), counts

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import classify_suffix, file_name, folder, project, suffix
-from meridian.plans.deploy import notebook_files
-from meridian.plans.specs import job_specs, repo_files
+from meridian.plans.deploy import notebook_files, notebook_uploads
+from meridian.plans.specs import job_specs, repo_files, spec_report
+from meridian.session import run_dir
+from meridian.sinks import saved
+from meridian.sources import read_tree, write_tree
 
 
 def repo_file_listing(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,3 +68,24 @@ n AS (SELECT path, CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc->>'$.
       FROM f)
 SELECT path, name, notebook_path FROM n
 WHERE notebook_path IS NOT NULL AND notebook_path NOT IN (SELECT regexp_replace(path, '^\./', '/') FROM repo_files)"""
+
+
+def run_checkout(spark: SparkSession, folder: str, workspace: str, out_dir: str | None = None) -> DataFrame:
+    """Take in a checked-out repository from disk: (path, n_bytes, sha256, spec_status),
+    one row per file below ``folder``, empty and hidden ones too.
+
+    Each environment can compare the digests to see that it received the same files.
+    ``spec_status`` is the validation status of a cluster or job spec and null for other
+    files. Writes the list and the broken specs with their status under ``out_dir``, and
+    copies every notebook to the folder ``workspace``, replacing files of the same path.
+    """
+    out_dir = out_dir or run_dir(spark, "checkout")
+    files = saved(read_tree(spark, folder).withColumn("path", F.concat(F.lit("./"), "path")), "checkout-files")
+    texts = files.select("path", "length", F.try_validate_utf8(F.col("content").cast("string")).alias("content"))
+    status = saved(spec_report(texts).select("path", F.col("status").alias("spec_status")), "spec-status")
+    listed = files.select("path", F.octet_length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256"))
+    listed.join(status, "path", "left").write.mode("overwrite").parquet(os.path.join(out_dir, "files"))
+    broken = status.where("spec_status <> 'ok'").join(files.select("path", "content"), "path")
+    broken.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    write_tree(notebook_uploads(files).select(F.ltrim("target_path", F.lit("/")).alias("path"), "content"), workspace)
+    return spark.read.parquet(os.path.join(out_dir, "files"))

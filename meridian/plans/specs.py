@@ -57,8 +57,12 @@ def repo_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_specs(spark: SparkSession, tables: str) -> DataFrame:
+    return cluster_specs_of(repo_files(spark, tables))
+
+
+def cluster_specs_of(repo: DataFrame) -> DataFrame:
     """Typed cluster spec rows plus the parsed document."""
-    files = spec_files(repo_files(spark, tables), "cluster")
+    files = spec_files(repo, "cluster")
     d = F.col("doc")
     return files.select(
         "path",
@@ -89,8 +93,12 @@ def cluster_spec_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def job_specs(spark: SparkSession, tables: str) -> DataFrame:
+    return job_specs_of(repo_files(spark, tables))
+
+
+def job_specs_of(repo: DataFrame) -> DataFrame:
     """Typed job spec rows plus the parsed document."""
-    files = spec_files(repo_files(spark, tables), "job")
+    files = spec_files(repo, "job")
     d = F.col("doc")
     return files.select(
         "path",
@@ -161,9 +169,13 @@ def validated(files: DataFrame, kind: str) -> DataFrame:
 
 
 def spec_validation_report(spark: SparkSession, tables: str) -> DataFrame:
-    """One status row per cluster and job spec file; both kinds share one
+    """One status row per cluster and job spec file."""
+    return spec_report(repo_files(spark, tables))
+
+
+def spec_report(repo: DataFrame) -> DataFrame:
+    """(path, kind, name, status) of every spec among the files; both kinds share one
     name count and one join."""
-    repo = repo_files(spark, tables)
     both = _named(spec_files(repo, "cluster"), "cluster").unionByName(_named(spec_files(repo, "job"), "job"))
     return with_status(both).select("path", "kind", "name", "status")
 

@@ -410,3 +410,31 @@ WITH m AS (SELECT device_id, timestamp AS t, max(c02_level) AS level FROM device
 b AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY t)
               - row_number() OVER (PARTITION BY device_id, level > 1400 ORDER BY t) AS run FROM m)
 SELECT device_id, min(t), max(t), count(*), max(level) FROM b WHERE level > 1400 GROUP BY device_id, run"""
+
+
+def device_temp_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Thermometers against their peers: for each device, the mean of its temperatures and
+    of what the other devices of its country showed in the same hour, per reading.
+
+    Peers are the sums of the country and hour less the device's own, so no two readings
+    are paired. Readings are added up per device first; a busy country and hour is then as
+    many rows as it has devices.
+    """
+    rows = readings(spark, tables).where("temp IS NOT NULL AND cca3 IS NOT NULL")
+    hour = F.floor(F.col("timestamp") / HOUR_MS).alias("hour")
+    own = saved(rows.groupBy("cca3", hour, "device_id").agg(F.count(F.lit(1)).alias("n"), F.sum("temp").alias("total")), "device-hours")
+    every = own.groupBy("cca3", "hour").agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
+    compared = own.join(every, ["cca3", "hour"]).where("all_n > n")
+    peers = (F.col("all_total") - F.col("total")) / (F.col("all_n") - F.col("n"))
+    return compared.groupBy("device_id").agg(
+        F.sum("n").alias("n_compared"), (F.sum("total") / F.sum("n")).alias("avg_temp"), (F.sum(F.col("n") * peers) / F.sum("n")).alias("avg_peer_temp")
+    )
+
+
+DEVICE_TEMP_CALIBRATION_SQL = """
+WITH r AS (SELECT device_id, cca3, timestamp // 3600000 AS hour, temp FROM device_readings WHERE temp IS NOT NULL AND cca3 IS NOT NULL),
+o AS (SELECT cca3, hour, device_id, count(*) AS n, sum(temp) AS total FROM r GROUP BY ALL),
+p AS (SELECT a.device_id, a.cca3, a.hour, sum(b.total) / sum(b.n) AS peer
+      FROM o a JOIN o b ON a.cca3 = b.cca3 AND a.hour = b.hour AND a.device_id <> b.device_id GROUP BY ALL)
+SELECT device_id, count(*)::BIGINT AS n_compared, avg(temp) AS avg_temp, avg(peer) AS avg_peer_temp
+FROM r JOIN p USING (device_id, cca3, hour) GROUP BY device_id"""

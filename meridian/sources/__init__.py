@@ -15,6 +15,7 @@ from meridian.sources.readers import (
     read_json,
     sql,
 )
+from meridian.sources.trees import list_files, read_tree, write_tree
 
 __all__ = [
     "CITY_COLUMNS",
@@ -22,10 +23,13 @@ __all__ = [
     "READING_SCHEMA",
     "bind_schema",
     "cached",
+    "list_files",
     "read_csv",
     "read_documents",
     "read_files",
     "read_json",
     "read_table",
+    "read_tree",
     "sql",
+    "write_tree",
 ]

@@ -10,15 +10,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """CSV with a header row. Types are inferred (an extra pass over the data)
-    unless a schema is given, which is what a production job should do."""
-    reader = spark.read.option("header", True)
+# Stands for a missing value while a file is parsed, so that quoted empty text is kept.
+_MISSING = "\x01missing\x01"
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, split: bool = False, line_break: str | None = None
+) -> DataFrame:
+    """CSV with a header row, as other programs write it: text keeps its white space
+    and line breaks, a quote inside quoted text is doubled, quoted empty text is empty
+    and an unquoted empty field is null.
+
+    With a schema, columns are found by their name in the header, and a value that its
+    type cannot hold is null. Without one, types are inferred in an extra pass over the
+    data. Values may hold line breaks, so a file is read by one task; ``split`` lets
+    several tasks read a large file whose values hold none. ``line_break`` ends the
+    rows; by default it is detected.
+    """
+    reader = spark.read.options(
+        header=True, multiLine=not split, escape='"', nullValue=_MISSING, emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, inferSchema=schema is None,
+    )
+    if line_break:
+        reader = reader.option("lineSep", line_break)
+    rows = reader.csv(path)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return rows
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    missing = [f.name for f in fields if f.name not in rows.columns]
+    if missing:
+        raise ValueError(f"the header of {path} lacks {missing}")
+    return rows.select([F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
