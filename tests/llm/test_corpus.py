@@ -4,6 +4,7 @@ nulls, empty texts, repeated rows, columns whose names clash, and empty tables."
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -133,7 +134,8 @@ def test_later_copies_of_a_passage_go_whole(spark):
     assert out == {0: rows[0][1], 9: None} | {i: "\n".join(own[i]) for i in (1, 2, 3)}
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("least", [1, 4])
+def test_repeated_lines_equal_brute_force(spark, least):
     rng = random.Random(7)
     rows = [(i, "\n".join(rng.choice(["", " ", *"abcdefghijkl"]) for _ in range(rng.randint(0, 12))), None, None, 0) for i in range(60)]
     seen, want = set(), {}
@@ -144,9 +146,22 @@ def test_repeated_lines_equal_brute_force(spark):
             pair = tuple(all_[at : end + 1])
             gone |= set(range(at, end + 1)) if pair in seen else set()
             seen.add(pair)
+        for start in [k for k in sorted(gone) if k - 1 not in gone]:
+            run = list(itertools.takewhile(gone.__contains__, itertools.count(start)))
+            if len(" ".join(all_[k] for k in run).split()) < least:
+                gone -= set(run)
         want[i] = "\n".join(line for k, line in enumerate(all_) if k not in gone)
     table = spark.createDataFrame(rows + rows[:3], SCHEMA)
-    assert sorted((r.doc_id, r.text) for r in lines.drop_repeated_chunks(table).collect()) == sorted([*want.items(), *[(i, want[i]) for i in range(3)]])
+    assert sorted((r.doc_id, r.text) for r in lines.drop_repeated_chunks(table, least=least).collect()) == sorted([*want.items(), *[(i, want[i]) for i in range(3)]])
+
+
+def test_short_repeated_lines_stay(spark):
+    first, second = "int a() {\n  if (x) {\n    return 1;\n  }\n}", "int b() {\n  while (y) {\n    y = 2;\n  }\n}"
+    shared = "\n\n".join(passage(random.Random(i), 4) for i in range(5))
+    texts = [first, second, "x\nx\nx", f"one\n{shared}\ntwo", f"three\n{shared}\nfour\n  }}\n}}"]
+    rows = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    left = texts_of(lines.drop_repeated_chunks(rows))
+    assert [left[i] for i in range(5)] == texts[:4] + ["three\nfour\n  }\n}"]
 
 
 def test_contained_items_equal_brute_force(spark):
@@ -218,6 +233,33 @@ def test_article_without_the_frame(spark):
     assert (out[8], out[9], out[10]) == ("", "", "Only this")
 
 
+def extracted(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = [(i, "http://site.example/x", page) for i, page in enumerate(pages)]
+    out = {r.page_id: r.text for r in extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [out[i] for i in range(len(pages))]
+
+
+@pytest.mark.parametrize("n", [2, 8])
+def test_all_parts_of_an_article_stay(spark, n):
+    page = (
+        "<body><div class=top>Our site</div><div class=intro>Intro {0}</div><div class=story><h2>Summary</h2><p>Story {0} is long.</p></div>"
+        '<div class="related-work">Work {0}</div><p class="advert">Buy {0}<br>now</p><ul class=menu><li>Go {0}</ul><div class=ending>End {0}</div>'
+        "<div class=related-posts>More {0}</div><div class=low>Imprint</div></body>"
+    )
+    assert extracted(spark, [page.format(i) for i in range(n)]) == [f"Intro {i} Summary Story {i} is long. Work {i} End {i}" for i in range(n)]
+
+
+def test_hosts_with_several_layouts(spark):
+    layouts = ["<div class=a>Top</div><div class=b>Text {0}</div>", "<div class=c>Text {0}</div><div class=d>Always</div>", "<table class=e><tr><td>Text {0}</table><div class=f>Low</div>"]
+    assert extracted(spark, [layouts[i % 3].format(i) for i in range(9)]) == [f"Text {i}" for i in range(9)]
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    assert extracted(spark, ["<div>Only text</div>"] * 3) == ["Only text"] * 3
+    assert extracted(spark, ['<article><section class="banner-history">Flags</section></article>'] * 3) == ["Flags"] * 3
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     schema = "id long, chosen array<struct<role:string,text:string>>, rejected array<struct<role:string,text:string>>, prompt string"
