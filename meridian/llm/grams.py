@@ -52,7 +52,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     size = min(size, len(words))
     if not size:
         return words
-    runs = words[: len(words) - size + 1].copy()
+    runs = mix(words[: len(words) - size + 1])  # so that the order of the first two counts
     for i in range(1, size):
         runs = mix(runs + words[i : len(words) - size + 1 + i])
     return np.unique(runs)

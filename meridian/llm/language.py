@@ -29,14 +29,13 @@ LONGEST = 4
 SAMPLE = 6000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def subword_shares(text: str) -> np.ndarray | None:
     """Share of each hash bucket among the text's subwords; None without a letter.
     Words are lower-cased and framed by spaces, which count as letters."""
-    if not _LETTER.search(text):
+    if not any(map(str.isalpha, text)):
         return None
     codes = np.frombuffer(f" {_NOT_LETTERS.sub(' ', text.lower())} ".encode("utf-32-le", "replace"), np.uint32)
     counts, run = np.zeros(BUCKETS), np.zeros(len(codes), np.uint32)

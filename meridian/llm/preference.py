@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 from meridian.llm.text import bind
 
 
+def role(turn: Column) -> Column:
+    """Who speaks; a turn without a role is the user's."""
+    return F.coalesce(turn["role"], F.lit("user"))
+
+
 def render(turn: Column) -> Column:
-    """One turn as text: a line with the role, the text, an end mark."""
-    return F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("user")), F.lit("|>\n"), F.coalesce(turn["text"], F.lit("")), F.lit("<|end|>\n"))
+    """One turn as text: a line with the role, the text, an end mark. A mark inside the
+    text gets a space after its first character, so that it can't pass for a turn."""
+    text = F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|"), F.lit("< |"))
+    return F.concat(F.lit("<|"), role(turn), F.lit("|>\n"), text, F.lit("<|end|>\n"))
 
 
 def shared_turns(a: Column, b: Column) -> Column:
     """How many turns, from the first on, are equal in role and text."""
-    same = lambda i: F.get(a, i)["role"].eqNullSafe(F.get(b, i)["role"]) & F.get(a, i)["text"].eqNullSafe(F.get(b, i)["text"])
+    same = lambda i: (role(F.get(a, i)) == role(F.get(b, i))) & F.get(a, i)["text"].eqNullSafe(F.get(b, i)["text"])
     both = F.least(F.size(a), F.size(b))
     places = F.when(both > 0, F.sequence(F.lit(0), both - 1)).otherwise(F.array().cast("array<int>"))
     return F.coalesce(F.array_min(F.filter(places, lambda i: ~same(i))), both)
