@@ -43,6 +43,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents of the mix, with ``taken``: how many words to take of each,
     repeats counted. Those of which nothing is taken go."""
     mix = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "taken")
+    docs = docs.drop("taken")
     return docs.join(mix.hint("merge"), docs["doc_id"] == mix["mixed_id"]).drop("mixed_id")
 
 
