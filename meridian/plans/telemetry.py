@@ -395,9 +395,15 @@ def co2_episodes(spark: SparkSession, tables: str, above: int = 1400) -> DataFra
         readings(spark, tables).where(F.col("c02_level").isNotNull())
         .groupBy("device_id", "timestamp").agg(F.max("c02_level").alias("level"))
     )
-    # High moments that follow each other have seen the same number of lower ones.
-    so_far = Window.partitionBy("device_id").orderBy("timestamp")
-    marked = moments.withColumn("breaks", F.count(F.when(F.col("level") <= above, 1)).over(so_far))
+    # High moments that follow each other have seen the same number of lower ones. A busy
+    # device is spread over ranges of time; one row per device and range carries the count on.
+    dealt = saved(moments.repartitionByRange("device_id", "timestamp").withColumn("range", F.spark_partition_id()), "moment-ranges")
+    lower = F.count(F.when(F.col("level") <= above, 1))
+    ranges = dealt.groupBy("device_id", "range").agg(lower.alias("lower"))
+    upto = F.sum("lower").over(Window.partitionBy("device_id").orderBy("range"))
+    ranges = ranges.select("device_id", "range", (upto - F.col("lower")).alias("earlier"))
+    so_far = Window.partitionBy("device_id", "range").orderBy("timestamp")
+    marked = dealt.withColumn("here", lower.over(so_far)).join(ranges, ["device_id", "range"]).withColumn("breaks", F.col("here") + F.col("earlier"))
     return marked.where(F.col("level") > above).groupBy("device_id", "breaks").agg(
         F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"),
         F.count(F.lit(1)).alias("n_moments"), F.max("level").alias("peak_c02"),
