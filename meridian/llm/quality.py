@@ -5,8 +5,8 @@ is trusted by itself: expectation-maximisation estimates how often each one is
 right from how the rules agree over the whole corpus, and a document is kept
 when its posterior probability of being good is high enough.
 
-The corpus is reduced to vote patterns before the estimation (at most 3 to the
-number of rules), so each round costs the same whatever the corpus size.
+The corpus is reduced to counted vote patterns before the estimation (at most 3
+to the number of rules), so the estimation costs the same whatever its size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,44 +123,45 @@ def rule_votes(s: Column) -> list[Column]:
 
 def posterior(votes: Column, model: VoteModel) -> Column:
     """Probability that a document is good, given its votes."""
-    odds = F.lit(math.log(model.good / (1 - model.good)))
-    for i, (good, bad) in enumerate(zip(model.on_good, model.on_bad)):
-        abstain, down, up = (math.log(g / b) for g, b in zip(good, bad))
+    start, *weights = log_odds(model)
+    odds = F.lit(start)
+    for i, (abstain, down, up) in enumerate(weights):
         odds = odds + F.when(votes[i] == 1, up).when(votes[i] == 0, down).otherwise(abstain)
     return 1 / (1 + F.exp(-odds))
 
 
+def log_odds(model: VoteModel) -> list:
+    """The log odds of a good document before any vote, then for each rule what
+    its abstaining, its bad and its good vote add to them."""
+    rules = [tuple(math.log(g / b) for g, b in zip(*rates)) for rates in zip(model.on_good, model.on_bad)]
+    return [math.log(model.good / (1 - model.good)), *rules]
+
+
 def fit_votes(votes: DataFrame, n_rules: int, rounds: int = ROUNDS) -> VoteModel:
     """Estimate how the rules vote on good and on bad documents, from a column
-    ``votes`` of all documents. An empty table gives the starting belief."""
-    model = VoteModel(0.8, [START_GOOD] * n_rules, [START_BAD] * n_rules)
-    patterns = saved(votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")), "vote-patterns")
-    good = F.col("n") * F.col("p")
-    bad = F.col("n") - good
+    ``votes`` of all documents. An empty table gives the starting belief.
 
-    def by_vote(weight: Column) -> Column:
-        voted = lambda i, v: F.sum(F.when(F.col("votes")[i] == v, weight).otherwise(0.0))
-        return F.array(*[F.array(voted(i, -1), voted(i, 0), voted(i, 1)) for i in range(n_rules)])
+    Spark counts the documents of every vote pattern. There are at most 3 to the
+    number of rules patterns, so the rounds run on these counts alone.
+    """
+    model = VoteModel(0.8, [START_GOOD] * n_rules, [START_BAD] * n_rules)
+    counted = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).orderBy("votes").collect()
+    if not counted:
+        return model
+    n = np.array([row["n"] for row in counted], float)
+    # voted[p, i, v]: 1 where rule i votes v - 1 in pattern p.
+    voted = np.eye(3)[np.array([row["votes"] for row in counted]) + 1]
+    kept = START_WEIGHT * n.sum()
+
+    def rates(weight: np.ndarray, start: tuple[float, ...]) -> list[tuple[float, ...]]:
+        shares = (np.tensordot(weight, voted, 1) + kept * np.array(start)) / (weight.sum() + kept)
+        return [tuple(map(float, rule)) for rule in shares]
 
     for _ in range(rounds):
-        total = (
-            patterns.withColumn("p", posterior(F.col("votes"), model))
-            .agg(F.sum(good).alias("good"), F.sum(bad).alias("bad"), by_vote(good).alias("on_good"), by_vote(bad).alias("on_bad"))
-            .first()
-        )
-        if total["good"] is None:
-            return model
-        n = total["good"] + total["bad"]
-        kept = START_WEIGHT * n
-
-        def rates(counts: list[list[float]], size: float, start: tuple[float, ...]) -> list[tuple[float, ...]]:
-            return [tuple((c + kept * s) / (size + kept) for c, s in zip(rule, start)) for rule in counts]
-
-        model = VoteModel(
-            min(0.999, max(0.001, total["good"] / n)),
-            rates(total["on_good"], total["good"], START_GOOD),
-            rates(total["on_bad"], total["bad"], START_BAD),
-        )
+        start, *weights = log_odds(model)
+        good = n / (1 + np.exp(-start - (voted * np.array(weights)).sum(axis=(1, 2))))
+        share = float(good.sum() / n.sum())
+        model = VoteModel(min(0.999, max(0.001, share)), rates(good, START_GOOD), rates(n - good, START_BAD))
     return model
 
 
