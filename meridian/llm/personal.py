@@ -1,11 +1,13 @@
 """Find personal data in texts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-They then serve as seeds: the words in front of them are patterns, and other
-number-like tokens behind the same words are instances. Patterns and instances
-score each other in turns over the whole corpus: a pattern by the share of its
-instances that are believed, an instance by the patterns that point to it. What
-stands behind a pattern of high score is personal data too, whatever its form.
+They then serve as seeds: the words in front of them, together with their kind,
+are patterns. Other texts behind the same words are instances if they could be
+that kind of data in an unusual spelling, such as ``anna(at)mail.example`` or
+``555 123 4567``. Patterns and instances score each other in turns over the whole
+corpus: a pattern by the share of its instances that are believed, an instance by
+the patterns that point to it. Instances of patterns with a high score are
+personal data too.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.spread import join_counted
 from meridian.sinks import saved
 from meridian.sources import read_table
 
@@ -35,8 +38,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBER_LIKE = re.compile(r"(?<!\S)\S*?[0-9]\S*")
-_WORD = re.compile(r"\S+")
+
+# Unusual spellings. Every group of a number ends where a word ends.
+_AT = re.compile(r"@|[-_.]at[-_.]|[\[({<] ?at ?[\])}>] ?", re.IGNORECASE)
+_HOST = re.compile(r"\w[\w-]*+(?:(?:\.| ?[\[({<] ?dot ?[\])}>] ?)\w[\w-]*+)*+", re.IGNORECASE)
+_GROUP = r"\(?[0-9][0-9()./-]*+(?![^\s,;:!?'\"])"
+_NUMBERS = re.compile(rf"(?<![^\s:'\"]){_GROUP}(?: {_GROUP})*+")
+_HOST_NUMBER = re.compile(
+    r"(?<![^\s('\"])(?:[0-9]{1,3}(?:(?:\[\.\]|\(\.\))[0-9]{1,3}){3}|(?:[0-9a-f]{1,4}::?){3,7}[0-9a-f]{1,4})(?!\w)", re.IGNORECASE
+)
 
 
 def _luhn(digits: str) -> bool:
@@ -69,6 +79,35 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    free = 0
+    for at in _AT.finditer(text):
+        start = at.start()
+        if start > free + 1 and text[start] in "[({<" and text[start - 1] == " ":
+            start -= 1
+        end = start
+        while start > free and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+            start -= 1
+        free = max(free, at.end())
+        host = _HOST.match(text, at.end()) if start < end else None
+        if host:
+            free = host.end()
+            yield start, free
+
+
+def possible_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of what could be personal data in an unusual spelling, in
+    order. A number may be listed under two kinds."""
+    found = [(s, 0, e) for s, e in _addresses(text)]
+    if _DIGIT.search(text):
+        found += [(m.start(), 1, m.end()) for m in _HOST_NUMBER.finditer(text)]
+        for m in _NUMBERS.finditer(text):
+            n = len(_DIGIT.findall(m.group()))
+            end = m.start() + len(m.group().rstrip("(./-"))
+            found += [(m.start(), k, end) for k, least, most in ((2, 12, 19), (3, 6, 15)) if least <= n <= most]
+    return sorted(found)
+
+
 def _context(text: str, start: int) -> str:
     """The words right before a position, on the same line."""
     window = 64
@@ -86,7 +125,7 @@ def _written(spans: list[tuple[int, int, int]]) -> str:
 
 _FOUND = (
     "id {id}, base array<struct<start: int, kind: int, end: int>>, base_sha256 string, "
-    "near array<struct<start: int, end: int, kind: int, context: string, value: string>>"
+    "near array<struct<start: int, end: int, kind: int, known: boolean, context: string, value: string>>"
 )
 
 
@@ -96,39 +135,37 @@ def _find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, text in zip(frame["id"], frame["text"]):
             text = text or ""
             base = base_spans(text)
-            near = [(s, e, k, _context(text, s), text[s:e]) for s, k, e in base]
-            if _DIGIT.search(text):
-                taken, i = base, 0
-                for m in _NUMBER_LIKE.finditer(text):
-                    while i < len(taken) and taken[i][2] <= m.start():
-                        i += 1
-                    if (i == len(taken) or taken[i][0] >= m.end()) and len(_DIGIT.findall(m.group())) >= 4:
-                        near.append((*m.span(), -1, _context(text, m.start()), m.group()))
+            near = [(s, e, k, True, _context(text, s), text[s:e]) for s, k, e in base]
+            i = 0
+            for s, k, e in possible_spans(text):
+                while i < len(base) and base[i][2] <= s:
+                    i += 1
+                if i == len(base) or base[i][0] >= e:
+                    near.append((s, e, k, False, _context(text, s), text[s:e]))
             rows.append((key, base, hashlib.sha256(_written(base).encode()).hexdigest(), near))
         yield pd.DataFrame(rows, columns=["id", "base", "base_sha256", "near"])
 
 
 def score_patterns(near: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(context, kind, score, seeds) from rows of (context, value, kind), where
-    ``kind`` is -1 for values that aren't known to be personal.
+    """(context, kind, score, seeds, n) from rows of (context, kind, value, known),
+    where ``known`` says that the value was found by its form; ``n`` counts the
+    different values behind the context.
 
     A seed counts 1 in every round. Another value counts as the best pattern that
     points to it, once a round has scored the patterns, and 0 before.
     """
-    edges = saved(near.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind")), "pattern-edges")
-    kinds = edges.where("kind >= 0").groupBy("context").agg(F.mode("kind", True).alias("kind"), F.count(F.lit(1)).alias("seeds"))
-    edges = saved(edges.withColumnRenamed("kind", "known").join(kinds, "context"), "pattern-graph")
-    belief = edges.withColumn("belief", (F.col("known") >= 0).cast("double"))
+    pattern, value = ["context", "kind"], ["kind", "value"]
+    edges = saved(near.where("context <> ''").groupBy("context", "kind", "value").agg(F.max("known").alias("known")), "pattern-edges")
+    seeds = edges.groupBy(pattern).agg(F.count_if("known").alias("seeds"), F.count(F.lit(1)).alias("n")).where("seeds > 0")
+    edges = saved(join_counted(edges, saved(seeds, "pattern-seeds"), pattern, "n").drop("n"), "pattern-graph")
+    belief = edges.withColumn("belief", F.col("known").cast("double"))
     for left in range(rounds, 0, -1):
-        scores = saved(
-            belief.groupBy("context").agg(
-                F.avg("belief").alias("score"), F.max("kind").alias("kind"), F.max("seeds").alias("seeds")
-            ),
-            "pattern-scores",
-        )
+        scores = belief.groupBy(pattern).agg(F.avg("belief").alias("score"), F.max("seeds").alias("seeds"), F.count(F.lit(1)).alias("n"))
+        scores = saved(scores, "pattern-scores")
         if left > 1:
-            values = edges.join(scores.select("context", "score"), "context").groupBy("value").agg(F.max("score").alias("best"))
-            belief = edges.join(values, "value").withColumn("belief", F.when(F.col("known") >= 0, 1.0).otherwise(F.col("best")))
+            pointed = join_counted(edges, scores.drop("seeds"), pattern, "n").drop("n")
+            best = saved(pointed.groupBy(value).agg(F.max("score").alias("best"), F.count(F.lit(1)).alias("n")), "value-scores")
+            belief = join_counted(edges, best, value, "n").withColumn("belief", F.when(F.col("known"), 1.0).otherwise(F.col("best")))
     return scores
 
 
@@ -144,9 +181,11 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     found = saved(own.mapInPandas(_find, _FOUND.format(id=own.schema["id"].dataType.simpleString())), "personal-data")
     near = found.select("id", F.inline("near"))
     good = score_patterns(near).where((F.col("score") >= trusted) & (F.col("seeds") >= LEAST_SEEDS))
+    behind = join_counted(near.where("NOT known"), saved(good, "trusted-patterns"), ["context", "kind"], "n")
+    # What could be of two kinds gets the one with the better pattern.
     discovered = (
-        near.where("kind < 0").drop("kind").join(good, "context").groupBy("id")
-        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
+        behind.groupBy("id", "start", "end").agg(F.max(F.struct("score", "seeds", "kind"))["kind"].alias("kind"))
+        .groupBy("id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
     )
     f, d = found.alias("f"), discovered.alias("d")
     spans = F.sort_array(F.concat("f.base", F.coalesce(F.col("d.more"), F.slice("f.base", 1, 0))))

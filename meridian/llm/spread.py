@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, times: str, most: int = 10_000) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], times: str, most: int = 10_000) -> DataFrame:
     """Inner join of ``rows`` with ``table``, one row per key, whose column ``times``
     says how many rows hold the key.
 

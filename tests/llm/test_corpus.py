@@ -221,6 +221,48 @@ def test_personal_data_by_form_and_by_context(spark):
     assert [tuple(s) for s in spans[30]] == [(15, 0, 32)] and spans[31] == [] and spans[32] == []
 
 
+# The four forms as plain patterns: slow on long texts, but easy to read.
+FORMS = [
+    (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+    (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(d := re.sub(r"\D", "", m)) <= 19 and luhn(d)),
+    (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
+]
+
+
+def luhn(digits: str) -> bool:
+    return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_forms_of_personal_data_equal_plain_patterns():
+    rng = random.Random(8)
+    pieces = ["@", ".", "-", "+", " ", "(", ")", "a", "b.c", "0", "1", "25", "999", "1.2.3.4", "4111 1111 1111 1111", "+1 234 555 0199", "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
+        want = sorted((m.start(), k, m.end()) for k, (form, ok) in enumerate(FORMS) for m in re.finditer(form, text) if ok(m.group()))
+        assert personal.base_spans(text) == want, text
+
+
+def test_unusual_spellings_behind_trusted_words(spark):
+    """Made-up addresses and numbers: all unusual spellings behind words that mostly
+    introduce personal data are found, and nothing else."""
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts = [f"{passage(rng, 5)} write me at user{i}@mail.example" for i in range(30)]
+    texts += [f"{passage(rng, 5)} or ring me on +1 (234) 555-0{number(3)} today" for i in range(30)]
+    texts += [f"{passage(rng, 5)} from the host 10.0.{i}.7, it said" for i in range(30)]
+    hidden = ["me at anna(at)mail.example", "me at bo [at] mail [dot] example", "me at carl@localhost", "me on 555 123 4567",
+              "me on (555) 123-4567", "me on 0234/5550199", "the host 10[.]0[.]0[.]8", "the host fe80::1:2:3:4"]
+    plain = ["me at 1998-2004", "me at noon", "me on 12 May", "me on 3", "the host of 2024 2025 2026", "in rooms 555 123 4567", "look(at)this", "the host 12:30:45"]
+    start = len(texts)
+    texts += [f"Please {t} , thanks" for t in hidden + plain]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal.find_personal_data(docs).collect()}
+    assert [found[start + i] for i in range(len(hidden))] == [[" ".join(t.split(" ")[2:])] for t in hidden]
+    assert [found[start + len(hidden) + i] for i in range(len(plain))] == [[]] * len(plain)
+    assert all(len(found[i]) == 1 for i in range(start))
+
+
 def test_article_without_the_frame(spark):
     page = (
         '<html><head><title>t</title></head><body><header>Site</header><nav><a href="/">Home {0}</a></nav><div class="cookie-notice">We use {0}</div>'
