@@ -1,8 +1,8 @@
 """Find benchmark items inside training documents.
 
 An item counts as leaked when a document holds at least 80% of its shingles (runs
-of five words, lower case, without punctuation). Items are short and documents
-long, so their overall likeness says nothing. Instead each item is filed under
+of five words, lower case, without punctuation; an item of fewer words is one
+shingle). Items are short and documents long, so their overall likeness says nothing. Instead each item is filed under
 its smallest shingle hashes, more of them the larger the item: one more than a
 leaked copy could miss. A document that holds the item is then sure to hold one
 of them. The pairs found are checked on all shingles.
@@ -10,6 +10,8 @@ of them. The pairs found are checked on all shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,17 @@ SHINGLE = 5
 CONTAINED = 0.8
 
 
-def shingles(text: Column, size: int = SHINGLE) -> Column:
-    """The distinct shingle hashes of a text."""
-    return F.array_distinct(bind(plain_words(text), lambda w: windows(w, size)))
+def shingles(words: Column, sizes: Iterable[int]) -> Column:
+    """The distinct hashes of all runs of so many words; ``words`` should be bound."""
+    return F.array_distinct(F.concat(*[windows(words, size) for size in sizes]))
+
+
+def item_shingles(words: Column, size: int) -> Column:
+    """The shingles of an item: runs of ``size`` words, or all of its words if fewer."""
+    found = shingles(words, [size])
+    for fewer in range(1, size):
+        found = F.when(F.size(words) == fewer, windows(words, fewer)).otherwise(found)
+    return found
 
 
 def find_contained(
@@ -33,24 +43,29 @@ def find_contained(
     """(doc_id, item_id, n_shared, n_item, containment): every document and item
     of which the document holds at least ``contained`` of the shingles.
 
-    Items of fewer than five words have no shingle and are never found; neither
-    are null texts and rows without an id. Repeated rows give one result.
+    An item of fewer than ``size`` words is found where a document holds all of them
+    in a row. Texts without a word, null texts and rows without an id are never found.
+    Repeated rows give one result.
     """
-    sized = items.select(F.col(item_id).alias("item_id"), F.sort_array(shingles(F.col(text), size)).alias("grams"))
+    taken_apart = lambda w: F.struct(F.least(F.size(w), F.lit(size)).alias("width"), F.sort_array(item_shingles(w, size)).alias("grams"))
+    sized = items.select(F.col(item_id).alias("item_id"), F.inline(F.array(bind(plain_words(F.col(text)), taken_apart))))
     sized = saved(sized.where((F.size("grams") > 0) & F.col("item_id").isNotNull()).distinct(), "benchmark-shingles")
+    # Documents are cut only into runs as long as some item needs: ``size`` widths at most.
+    widths = sorted(row["width"] for row in sized.select("width").distinct().collect()) or [size]
+    held = bind(plain_words(F.col("text")), lambda w: shingles(w, widths))
     least = F.ceil(F.size("grams") * F.lit(contained) - 1e-9).cast("int")
     filed = saved(
         sized.select("item_id", least.alias("least"), F.explode(F.slice("grams", F.lit(1), F.size("grams") - least + 1)).alias("gram")),
         "benchmark-index",
     )
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
-    looked_up = own.select("doc_id", shingles(F.col("text"), size).alias("grams")).select(
+    looked_up = own.select("doc_id", held.alias("grams")).select(
         "doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram")
     )
     hits = looked_up.join(filed, "gram").where("n >= least")
     pairs = saved(hits.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "contained-candidates")
     both = (
-        own.join(pairs, "doc_id").select("doc_id", "items", shingles(F.col("text"), size).alias("held"))
+        own.join(pairs, "doc_id").select("doc_id", "items", held.alias("held"))
         .select("doc_id", "held", F.explode("items").alias("item_id"))
         .join(sized, "item_id")
         .select("doc_id", "item_id", F.size(F.array_intersect("held", "grams")).alias("n_shared"), F.size("grams").alias("n_item"))
@@ -61,9 +76,13 @@ def find_contained(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    found = saved(find_contained(docs, items, doc_id=id).select(F.col(id).alias("leaked")).distinct(), "contaminated")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = SHINGLE
+) -> DataFrame:
+    """``docs`` without those that hold a benchmark item of ``least_words`` words or
+    more. Shorter items are everyday phrases, which clean documents hold too."""
+    items = items.where(F.size(plain_words(F.col(text))) >= least_words)
+    found = saved(find_contained(docs, items, doc_id=id, text=text).select(F.col(id).alias("leaked")).distinct(), "contaminated")
     return docs.join(found, docs[id] == found["leaked"], "left_anti")
 
 

@@ -181,6 +181,15 @@ def test_contained_items_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and want
 
 
+def test_short_items_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Two plus two"), (2, "Yes!"), (3, "?"), (4, None), (5, "one two three four five")], "item_id long, text string")
+    texts = ["so two, plus TWO is", "two plus one two", "yes", "one two three four five", None, ""]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    assert {(r.doc_id, r.item_id) for r in contamination.find_contained(docs, items).collect()} == {(0, 1), (2, 2), (3, 5)}
+    left = contamination.drop_contaminated(docs, items)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 4, 5]
+
+
 def test_quality_signals_equal_brute_force(docs):
     for row in docs.select("text", quality.text_signals(F.col("text")).alias("s")).collect():
         text = row.text or ""
