@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from meridian.functions import band, scale
 from meridian.operators import distributions as D
 from meridian.operators import relational as R
+from meridian.operators.ranges import range_stats
 from meridian.session import run_dir
-from meridian.sinks import write_all
+from meridian.sinks import saved, write_all
 from meridian.sources import CITY_COLUMNS, cached, read_table
 
 PRICE_CUT = 300.0  # thousands of dollars
@@ -321,3 +322,37 @@ def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch-based price quantile curve per state (rank error under 0.01%
     of the state's rows), cheap at any scale."""
     return D.approx_quantiles(clean_cities(spark, tables), "price", D.DEFAULT_PROBS, ["state_code"])
+
+
+def comparable_prices(cities: DataFrame) -> DataFrame:
+    """What homes probably cost in each city without a known price: number, mean, least
+    and greatest price of the clean cities of the same state that have at least half and
+    at most twice its population. ``cities`` has the columns of the city price file.
+    """
+    price, size = F.col("median_price_2015"), F.col("population_2014").cast("long")
+    unknown = cities.where(price.isNull() | F.isnan(price)).select("rank_2014", "city", "state_code", "population_2014")
+    # Half an odd population is rounded up: populations are whole.
+    ranges = unknown.where(size >= 0).select("state_code", F.shiftright(size + 1, 1).alias("low"), (size * 2).alias("high"))
+    known = R.drop_incomplete(cities).where(size >= 0)
+    stats = range_stats(known, ranges, "state_code", "population_2014", "median_price_2015")
+    stats = saved(stats.withColumnRenamed("state_code", "_state"), "comparable-cities")
+    judged = unknown.join(stats, (F.col("state_code") == F.col("_state")) & (size * 2 == F.col("high")), "left")
+    return judged.select(
+        "rank_2014", "city", "state_code", "population_2014", F.coalesce("n", F.lit(0).cast("long")).alias("n_comparable"),
+        F.col("mean").alias("avg_price"), F.col("least").alias("low_price"), F.col("greatest").alias("high_price"),
+    )
+
+
+def comparable_city_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """The probable price of every city whose price is missing, by comparable cities."""
+    return comparable_prices(raw_cities(spark, tables))
+
+
+COMPARABLE_CITY_PRICES_SQL = f"""
+WITH {CLEAN_CITIES_CTE},
+u AS (SELECT row_number() OVER () AS id, * FROM city_prices WHERE median_price_2015 IS NULL OR isnan(median_price_2015))
+SELECT any_value(u.rank_2014), any_value(u.city), any_value(u.state_code), any_value(u.population_2014),
+       count(price)::BIGINT AS n_comparable, avg(price) AS avg_price, min(price) AS low_price, max(price) AS high_price
+FROM u LEFT JOIN clean c ON c.state_code = u.state_code
+  AND 2 * c.population::BIGINT >= u.population_2014 AND c.population <= 2 * u.population_2014::BIGINT
+GROUP BY u.id"""

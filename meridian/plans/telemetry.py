@@ -444,3 +444,44 @@ p AS (SELECT a.device_id, a.cca3, a.hour, sum(b.total) / sum(b.n) AS peer
       FROM o a JOIN o b ON a.cca3 = b.cca3 AND a.hour = b.hour AND a.device_id <> b.device_id GROUP BY ALL)
 SELECT device_id, count(*)::BIGINT AS n_compared, avg(temp) AS avg_temp, avg(peer) AS avg_peer_temp
 FROM r JOIN p USING (device_id, cca3, hour) GROUP BY device_id"""
+
+
+DEEPEST_ZOOM = 8
+
+
+def map_tiles(rows: DataFrame, deepest: int = DEEPEST_ZOOM) -> DataFrame:
+    """Readings on a world map: (zoom, x, y, n_readings, n_devices, avg_temp, max_c02) for
+    each cell with readings, at zooms 0 to ``deepest``. Zoom z has 2^z columns from west to
+    east and 2^z rows from north to south. Readings without a position on the map are left out.
+
+    A cell's column and row, halved, are those of the cell around it one zoom up. So readings
+    are added up once per device and smallest cell, and all zooms come from those sums. They
+    are dealt by device, which lets every task count its devices by itself.
+    """
+    side = 1 << deepest
+    # NaN is greater than every number here, so it is out of range too.
+    placed = rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    cell = lambda share: F.least(F.floor(share * side), F.lit(side - 1)).cast("int")
+    smallest = placed.groupBy(
+        "device_id", cell((F.col("longitude") + 180) / 360).alias("x"), cell((90 - F.col("latitude")) / 180).alias("y")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("temp").alias("n_temp"), F.sum(F.col("temp").cast("double")).alias("temp"), F.max("c02_level").alias("c02"))
+    sums = [F.sum("n").alias("n"), F.sum("n_temp").alias("n_temp"), F.sum("temp").alias("temp"), F.max("c02").alias("c02")]
+    up = lambda c: F.call_function("shiftright", F.col(c), deepest - F.col("zoom")).alias(c)
+    zoomed = smallest.repartition("device_id").withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    devices = zoomed.select("device_id", "zoom", up("x"), up("y"), "n", "n_temp", "temp", "c02").groupBy("device_id", "zoom", "x", "y").agg(*sums)
+    return devices.groupBy("zoom", "x", "y").agg(F.count(F.lit(1)).alias("n_devices"), *sums).select(
+        "zoom", "x", "y", F.col("n").alias("n_readings"), "n_devices",
+        F.when(F.col("n_temp") > 0, F.col("temp") / F.col("n_temp")).alias("avg_temp"), F.col("c02").alias("max_c02"),
+    )
+
+
+def telemetry_map_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The telemetry map, from the whole world down to small areas."""
+    return map_tiles(readings(spark, tables))
+
+
+TELEMETRY_MAP_TILES_SQL = """
+SELECT zoom::INTEGER, least(floor((longitude + 180) / 360 * 2 ** zoom), 2 ** zoom - 1)::INTEGER AS x,
+       least(floor((90 - latitude) / 180 * 2 ** zoom), 2 ** zoom - 1)::INTEGER AS y, count(*)::BIGINT AS n_readings,
+       count(DISTINCT device_id)::BIGINT AS n_devices, avg(temp) AS avg_temp, max(c02_level)::BIGINT AS max_c02
+FROM device_readings, range(9) z(zoom) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL"""
