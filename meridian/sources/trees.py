@@ -20,27 +20,37 @@ from meridian.sinks import saved
 
 # Contents that one batch of rows holds at most, unless a single file is larger.
 BATCH_BYTES = 32 << 20
+# Files that one batch of a listing holds at most, unless a single folder has more.
+BATCH_FILES = 10_000
+
+
+def _deal(df: DataFrame) -> DataFrame:
+    """The rows over all tasks. The number is given, since adaptive execution would judge
+    by the size of the paths and leave all files to one task."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
 def _list(root: str):
     def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(root)
         for frame in frames:
-            for folder in frame["path"]:
+            rows = []
+            for n, folder in enumerate(frame["path"], 1):
                 found = store.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-                rows = [(posixpath.join(folder, i.base_name), i.type == fs.FileType.Directory, i.size, i.mtime) for i in found]
-                yield pd.DataFrame(rows, columns=["path", "is_folder", "length", "modification_time"]).astype({"length": "Int64"})
+                rows += [(posixpath.join(folder, i.base_name), i.type == fs.FileType.Directory, i.size, i.mtime) for i in found]
+                if len(rows) >= BATCH_FILES or n == len(frame):
+                    yield pd.DataFrame(rows, columns=["path", "is_folder", "length", "modification_time"]).astype({"length": "Int64"})
+                    rows = []
 
     return entries
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, length, modification_time) of every file below ``root``, with paths
-    relative to it. The folders of one depth are listed at once, each by one task."""
+    relative to it. The folders of one depth are listed at once, by all tasks."""
     folders, levels = spark.createDataFrame([("",)], "path string"), []
     while True:
-        dealt = folders.select("path").hint("rebalance", "path")
-        found = dealt.mapInPandas(_list(root), "path string, is_folder boolean, length bigint, modification_time timestamp")
+        found = _deal(folders.select("path")).mapInPandas(_list(root), "path string, is_folder boolean, length bigint, modification_time timestamp")
         levels.append(saved(found, "folder-entries"))
         folders = levels[-1].where("is_folder")
         if folders.isEmpty():
@@ -66,8 +76,7 @@ def _read(root: str):
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, empty and hidden ones too: (path, length,
     modification_time, content), with ``content`` in bytes."""
-    files = list_files(spark, root).repartition("path")
-    return files.mapInPandas(_read(root), "path string, length bigint, modification_time timestamp, content binary")
+    return _deal(list_files(spark, root)).mapInPandas(_read(root), "path string, length bigint, modification_time timestamp, content binary")
 
 
 def _write(root: str):
