@@ -108,7 +108,7 @@ def bucket_gains(target: np.ndarray, source: np.ndarray) -> np.ndarray:
     rounded down."""
     size, t_all, s_all = len(target), int(target.sum()), int(source.sum())
     return np.array([
-        math.floor(1000 * math.log((float(t) + 1) * (t_all + size) / ((float(s) + 1) * (s_all + size)))) for t, s in zip(target.tolist(), source.tolist())
+        math.floor(1000 * math.log((float(t) + 1) * (s_all + size) / ((float(s) + 1) * (t_all + size)))) for t, s in zip(target.tolist(), source.tolist())
     ], np.int64)
 
 

@@ -150,7 +150,7 @@ def test_resampling_equals_brute_force(spark, texts):
     target = [t for t in texts if t and len(t) > 900][:5] + [None, ""]
     held, wanted = [Counter(b for t in some for b in runs(t)[1]) for some in (texts, target)]
     s_all, t_all = sum(held.values()), sum(wanted.values())
-    gain = [math.floor(1000 * math.log((wanted[b] + 1) * (t_all + 10000) / ((held[b] + 1) * (s_all + 10000)))) for b in range(10000)]
+    gain = [math.floor(1000 * math.log((wanted[b] + 1) * (s_all + 10000) / ((held[b] + 1) * (t_all + 10000)))) for b in range(10000)]
     expected, long_enough = {}, []
     for i, text in enumerate(texts):
         n, found = runs(text)
@@ -165,6 +165,12 @@ def test_resampling_equals_brute_force(spark, texts):
     assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in rows} == {i: (*v, drawn.get(i)) for i, v in expected.items()}
 
 
+def test_gains_compare_shares_not_sizes():
+    target = np.array([999, 1999, 2999])  # one more each: a sixth, a third and a half
+    assert resampling.bucket_gains(target, target * 10 + 9).tolist() == [0, 0, 0]
+    assert resampling.bucket_gains(target, np.array([19_999, 19_999, 19_999])).tolist() == [-694, 0, 405]
+
+
 def test_radix_places_equal_a_sort(spark, monkeypatch):
     monkeypatch.setattr(resampling, "BLOCK_BITS", 4)
     rng = random.Random(3)
