@@ -7,7 +7,9 @@ which pairs belong together.
 
 Documents are shuffled by their full text, so each distinct text is tokenized and
 aligned once. Its pairs count as often as the text occurs, and its measures are joined
-back to all documents with that text.
+back to all documents with that text. No token reaches from a word over the space behind it, so each distinct word
+of a batch of texts is tokenized and aligned once, and a text is put together from its
+words.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,6 +39,12 @@ COMMON_PAIRS = 100_000
 
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 _NOTHING = (0, 0, 0, 0, "", [], [])
+# Characters of the texts whose words are aligned together.
+BATCH = 1 << 22
+
+# A word with the white space before it, from a space on; other white space joins words,
+# and what ends the text belongs to its last word.
+_WORD = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?| \s*\Z")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -55,6 +65,13 @@ class Side:
     def spells(self, ids: list[int], data: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids)) == data
 
+    def encode_all(self, spaced: list[str]) -> list[list[int]]:
+        """The tokens of each text; all begin with the space that is put before texts."""
+        raise NotImplementedError
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_all([" " + text])[0]
+
 
 class ByteBpe(Side):
     """A byte-level BPE tokenizer. Texts are encoded with a space before them."""
@@ -72,8 +89,8 @@ class ByteBpe(Side):
             tokens[id] = token.encode() if token in special else bytes(map(alphabet.__getitem__, token))
         super().__init__(tokens)
 
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+    def encode_all(self, spaced: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
 
 
 class PieceBpe(Side):
@@ -87,8 +104,8 @@ class PieceBpe(Side):
             bytes([int(spelled(i)[3:5], 16)]) if self.pieces.is_byte(i) else spelled(i).replace("▁", " ").encode() for i in ids
         ])
 
-    def encode(self, text: str) -> list[int]:
-        return self.pieces.encode(text)
+    def encode_all(self, spaced: list[str]) -> list[list[int]]:
+        return self.pieces.encode([t[1:] for t in spaced], num_threads=1)
 
 
 class Aligner:
@@ -98,50 +115,99 @@ class Aligner:
         self.a, self.b = a, b
         # How a token is written before another of its side, and at the end of its side of a group.
         self.written = [f"{i}{end}" for n, ends in ((len(a.tokens), ",|"), (len(b.tokens), ",;")) for end in ends for i in range(n)]
-
-    def align(self, text: str) -> tuple:
-        """Sizes, the written groups' digest, and each linked pair with its number of
-        links. Nothing if the tokens do not spell the text."""
-        data = b" " + text.encode("utf-8", "replace")
-        list_a, list_b = self.a.encode(text), self.b.encode(text)
-        if not (self.a.spells(list_a, data) and self.b.spells(list_b, data)):
-            return _NOTHING
-        a, b = np.array(list_a), np.array(list_b)
+        self.by_word = not any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in a.tokens + b.tokens)
+
+    def words(self, text: str) -> list[str]:
+        """The text with a space before it, cut where no token of either side crosses."""
+        return _WORD.findall(" " + text) if self.by_word else [" " + text]
+
+    def align(self, texts: list[str]) -> list[tuple]:
+        """For each text, which must not be empty: sizes, the written groups' digest, and
+        each linked pair with its number of links. Nothing if the tokens do not spell it."""
+        parts = [self.words(t) for t in texts]
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+        held = np.fromiter(map(numbers.__getitem__, chain.from_iterable(parts)), np.int64)
+        ends = np.cumsum([len(p) for p in parts])
+        starts = np.concatenate([[0], ends[:-1]])
+        spelled, measures, written, links = self._align_words(list(numbers))
+        whole = np.logical_and.reduceat(spelled[held], starts)
+        sizes = np.add.reduceat(measures[held], starts).tolist()
+        pairs, times, upto = _add_up(np.repeat(np.arange(len(texts)), ends - starts), held, *links)
+        rows = []
+        for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+            if not whole[i]:
+                rows.append(_NOTHING)
+                continue
+            groups = "".join(map(written.__getitem__, held[start:end].tolist()))
+            own = slice(upto[i], upto[i + 1])
+            rows.append((*sizes[i], hashlib.sha256(groups[:-1].encode()).hexdigest(), pairs[own], times[own]))
+        return rows
+
+    def _align_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], tuple]:
+        """For each word: whether the tokens spell it, its sizes and its written groups;
+        and the links of all words, as word, pair of tokens and number of links."""
+        lists_a, lists_b = self.a.encode_all(words), self.b.encode_all(words)
+        spelled = np.ones(len(words), bool)
+        for i, word in enumerate(words):
+            data = word.encode("utf-8", "replace")
+            if not (self.a.spells(lists_a[i], data) and self.b.spells(lists_b[i], data)):
+                spelled[i], lists_a[i], lists_b[i] = False, [], []
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (lists_a, lists_b))
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(words)) for x in (lists_a, lists_b))
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
         cuts = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         many_a, many_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
-        n_links = int((many_a * many_b).sum())
-        written = self._digest(a, b, group_a, group_b, many_a, many_b)
+        word = np.repeat(np.arange(len(words)), n_a)[np.cumsum(many_a) - 1]  # of each group
+        n_groups = np.bincount(word, minlength=len(words))
+        n_links = np.bincount(word, many_a * many_b, len(words)).astype(np.int64)
+
+        tokens = self._written(a, b, group_a, group_b, many_a, many_b)
+        upto = [0, *np.cumsum(n_a + n_b).tolist()]
+        written = ["".join(tokens[i:j]) for i, j in zip(upto, upto[1:])]
         # Equal tokens of a group go together when a long group would make many links.
-        together = n_links > 8 * (len(a) + len(b))
-        return len(a), len(b), len(cuts), n_links, written, *_pairs((group_a << 32) | a, (group_b << 32) | b, together)
+        together = n_links.sum() > 8 * (len(a) + len(b))
+        group, pairs, times = _links((group_a << 32) | a, (group_b << 32) | b, together)
+        return spelled, np.stack([n_a, n_b, n_groups, n_links], axis=1), written, (word[group], pairs, times)
 
-    def _digest(self, a, b, group_a, group_b, many_a, many_b) -> str:
+    def _written(self, a, b, group_a, group_b, many_a, many_b) -> list[str]:
         upto_a, upto_b = np.cumsum(many_a), np.cumsum(many_b)
         places_a, places_b = np.arange(len(a)), np.arange(len(b))
         codes = np.empty(len(a) + len(b), np.int64)
         last_a, last_b = places_a + 1 == upto_a[group_a], places_b + 1 == upto_b[group_b]
         codes[places_a + upto_b[group_a] - many_b[group_a]] = a + last_a * len(self.a.tokens)
         codes[places_b + upto_a[group_b]] = b + last_b * len(self.b.tokens) + 2 * len(self.a.tokens)
-        written = "".join(map(self.written.__getitem__, codes.tolist()))
-        return hashlib.sha256(written[:-1].encode()).hexdigest()
+        return list(map(self.written.__getitem__, codes.tolist()))
+
 
+def _spread(many: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``many`` rows each: the place of their owner, and places from ``start`` on."""
+    owner = np.repeat(np.arange(len(many)), many)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(many) - many - start, many)
 
-def _pairs(a: np.ndarray, b: np.ndarray, together: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of tokens that share a group, and how many links each has.
-    ``a`` and ``b`` hold group and token, in order of the groups."""
-    (a, times_a), (b, times_b) = (np.unique(x, return_counts=True) if together else (x, None) for x in (a, b))
+
+def _links(a: np.ndarray, b: np.ndarray, together: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups, pairs of tokens that share them, and how many links each has. ``a`` and
+    ``b`` hold group and token, in order of the groups."""
+    (a, times_a), (b, times_b) = (np.unique(x, return_counts=True) if together else (x, np.ones(len(x), np.int64)) for x in (a, b))
     groups_a, groups_b = a >> 32, b >> 32
     start = np.searchsorted(groups_b, groups_a)
-    many = np.searchsorted(groups_b, groups_a, "right") - start
-    at_a = np.repeat(np.arange(len(a)), many)
-    at_b = np.arange(len(at_a)) - np.repeat(np.cumsum(many) - many - start, many)
-    linked = (a[at_a] << 32) | (b[at_b] & 0xFFFFFFFF)
-    if not together:
-        return np.unique(linked, return_counts=True)
-    pairs, at = np.unique(linked, return_inverse=True)
-    return pairs, np.bincount(at, times_a[at_a] * times_b[at_b]).astype(np.int64)
+    at_a, at_b = _spread(np.searchsorted(groups_b, groups_a, "right") - start, start)
+    return groups_a[at_a], (a[at_a] << 32) | (b[at_b] & 0xFFFFFFFF), times_a[at_a] * times_b[at_b]
+
+
+def _add_up(texts: np.ndarray, words: np.ndarray, word: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of each text and their links, and where those of each text start.
+    ``texts`` and ``words`` say which text holds which word; the links are in order of ``word``."""
+    n_words = int(words.max()) + 1
+    both, copies = np.unique(texts * n_words + words, return_counts=True)
+    text, held = np.divmod(both, n_words)
+    many = np.bincount(word, minlength=n_words)
+    owner, at = _spread(many[held], (np.cumsum(many) - many)[held])
+    distinct, codes = np.unique(pairs, return_inverse=True)
+    found, places = np.unique((text[owner] << 32) | codes[at], return_inverse=True)
+    links = np.bincount(places, copies[owner] * times[at], len(found)).astype(np.int64)
+    return distinct[found & 0xFFFFFFFF], links, np.searchsorted(found >> 32, np.arange(texts[-1] + 2))
 
 
 @lru_cache(maxsize=1)
@@ -154,10 +220,10 @@ def _align(byte_bpe: bytes, piece_bpe: bytes):
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tool = aligner(byte_bpe, piece_bpe)
         for frame in frames:
-            rows = []
-            for digest, copies, text in zip(frame["digest"], frame["copies"], frame["text"]):
-                rows.append((digest, copies, *tool.align(text)))
-            yield pd.DataFrame(rows, columns=["digest", "copies", *_MEASURES, "groups_sha256", "pairs", "times"])
+            for _, part in frame.groupby(frame["text"].str.len().cumsum() // BATCH):
+                aligned = tool.align(part["text"].tolist())
+                rows = [(digest, copies, *row) for digest, copies, row in zip(part["digest"], part["copies"], aligned)]
+                yield pd.DataFrame(rows, columns=["digest", "copies", *_MEASURES, "groups_sha256", "pairs", "times"])
 
     return align
 

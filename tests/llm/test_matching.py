@@ -134,6 +134,27 @@ def test_alignment_equals_brute_force(spark, texts):
         assert r.groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if g else "")
 
 
+def test_texts_have_the_tokens_of_their_words():
+    # Made-up texts of odd white space, marks that look like tokens, and combining characters.
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(4)
+    tool = alignment.aligner(alignment._model(folder, alignment.BYTE_BPE), alignment._model(folder, alignment.PIECE_BPE))
+    odd = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u180e", "\x1c", "\u3000", "a", "the", "don't", "12", "--", "字", "\u0301", "<s>", "<|endoftext|>"]
+    for text in ["".join(rng.choices(odd, k=rng.randint(1, 15))) for _ in range(2000)]:
+        words = tool.words(text)
+        assert "".join(words) == " " + text
+        for side in (tool.a, tool.b):
+            assert [i for ids in side.encode_all(words) for i in ids] == side.encode(text)
+
+
+def test_each_word_of_a_batch_is_tokenized_once(monkeypatch):
+    folder, seen = os.environ["TOKENIZER_DIR"], []
+    tool = alignment.aligner(alignment._model(folder, alignment.BYTE_BPE), alignment._model(folder, alignment.PIECE_BPE))
+    encode_all = tool.b.encode_all
+    monkeypatch.setattr(tool.b, "encode_all", lambda words: seen.extend(words) or encode_all(words))
+    assert [row[2] for row in tool.align(["one two one two three", "two one", "three"])] == [5, 2, 1]
+    assert sorted(seen) == [" one", " three", " two"]
+
+
 def test_token_bytes_spell_the_vocabulary():
     folder = os.environ["TOKENIZER_DIR"]
     side = alignment.ByteBpe(alignment._model(folder, alignment.BYTE_BPE))
