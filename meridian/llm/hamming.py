op11_signature_join: screen the pairs of many places at once

Symptom: Screening signatures took 75 s of task time for 0.5 GB of documents, nearly all of it in Python.
Evidence: Three quarters of the places hold three rows, and each place was grouped, compared and put together by itself; on saved inputs of this step 43.6 s of CPU went on 141,838 rows.
Fix: Row numbers of all pairs that meet are listed for many places together, 4,096 pairs at a time, and compared in one go. The same pairs are compared by the same rules.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1085 -> 739 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9484 -> 5293 s, shuffle 30.37 -> 30.35 GB, spill 3.34 -> 3.80 GB, read 26.64 -> 26.64 GB, longest task 127 -> 34 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 0.6 GB of input CPU 3124 -> 2285 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 115 -> 86 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -35,6 +35,8 @@ SIMILAR = 0.8
 VALUES, PARTS = 64, 14
 DISTANCE = 2 * PARTS - 1
 BLOCK = 256
+# Pairs of signatures that are compared at once.
+PAIRS = 4096
 # Documents that share fewer keys with their hub are left to the second comparison.
 HUB_KEYS = 8
 
@@ -78,12 +80,20 @@ def first_shared(differs: np.ndarray) -> np.ndarray:
     return (errors - differs == 0).argmax(axis=1)
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which signatures of ``a`` and ``b`` are within the distance of each other."""
-    apart = np.zeros((len(a), len(b)), np.uint8)
-    for i in range(VALUES):
-        apart += a[:, i, None] != b[None, :, i]
-    return np.nonzero(apart <= DISTANCE)
+def meeting_pairs(place: np.ndarray, guest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of every guest and host of the same place, about ``PAIRS`` at a time.
+    Rows are sorted by place."""
+    guests, hosts = np.flatnonzero(guest), np.flatnonzero(~guest)
+    first, last = (np.searchsorted(place[hosts], place[guests], side) for side in ("left", "right"))
+    start = 0
+    pairs = np.cumsum(last - first)
+    while start < len(guests):
+        done = pairs[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(pairs, done + PAIRS, "right")))
+        n = (last - first)[start:end]
+        nth = np.arange(n.sum()) - np.repeat(pairs[start:end] - n - done, n)
+        yield np.repeat(guests[start:end], n), hosts[np.repeat(first[start:end], n) + nth]
+        start = end
 
 
 def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,19 +133,19 @@ def _near_hub(similar: float):
 
 def _screen(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in whole_groups(frames, "place"):
-        kept = []
-        for _, group in frame.groupby("place", sort=False):
-            signs = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, VALUES)
-            roots, guest = group["root"].to_numpy(), group["guest"].to_numpy(bool)
-            guests, hosts = np.flatnonzero(guest), np.flatnonzero(~guest)
-            a, b = close_pairs(signs[guests], signs[hosts])
-            a, b = guests[a], hosts[b]
+        signs = np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(-1, VALUES)
+        roots, slots, kept = frame["root"].to_numpy(), frame["slot"].to_numpy(), np.zeros(len(frame), bool)
+        # Most places hold a few rows, so pairs of many places are compared at once.
+        for a, b in meeting_pairs(frame["place"].to_numpy(), frame["guest"].to_numpy(bool)):
             apart = roots[a] != roots[b]
             a, b = a[apart], b[apart]
+            differs = signs[a] != signs[b]
+            close = differs.sum(axis=1) <= DISTANCE
+            a, b, differs = a[close], b[close], differs[close]
             if len(a):
-                first = first_shared(signs[a] != signs[b]) == group["slot"].iloc[0]
-                kept.append(group.iloc[np.unique(np.concatenate([a[first], b[first]]))])
-        yield (pd.concat(kept) if kept else frame.iloc[:0])[["place", "id", "root"]]
+                first = first_shared(differs) == slots[a]
+                kept[a[first]] = kept[b[first]] = True
+        yield frame.loc[kept, ["place", "id", "root"]]
 
 
 def _confirm(similar: float):

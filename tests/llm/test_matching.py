@@ -4,6 +4,7 @@ texts with odd rows: nulls, empty texts, repeated rows, clashing names, empty ta
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import math
 import os
@@ -13,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,27 @@ def test_signatures_within_the_distance_always_share_a_key():
         assert len(shared) and shared[0] == hamming.first_shared(a != b)[0]
 
 
+@pytest.mark.parametrize("kind", [int, str])
+def test_screening_many_places_at_once_keeps_the_close_pairs_of_each(monkeypatch, kind):
+    monkeypatch.setattr(hamming, "PAIRS", 7)
+    rng = np.random.default_rng(8)
+    base, rows, expected = rng.integers(0, 1 << 16, hamming.VALUES, np.uint16), [], set()
+    for place in range(-60, 60):
+        group = []
+        for i in range(rng.choice([1, 2, 3, 3, 3, 12])):
+            sign = base.copy()
+            sign[rng.choice(hamming.VALUES, rng.integers(0, 24), replace=False)] ^= rng.integers(1, 9, dtype=np.uint16)
+            group.append((place, kind(i), kind(rng.integers(3)), place % 5, bool(rng.integers(2)), sign))
+        for a, b in itertools.product(group, group):
+            differs = a[5] != b[5]
+            if a[4] and not b[4] and a[2] != b[2] and differs.sum() <= hamming.DISTANCE and hamming.first_shared(differs[None])[0] == place % 5:
+                expected |= {a[:3], b[:3]}
+        rows += [(*r[:5], r[5].tobytes()) for r in group]
+    frame = pd.DataFrame(rows, columns=["place", "id", "root", "slot", "guest", "signature"])
+    found = pd.concat(hamming._screen(iter([frame[:50], frame[50:], frame[:0]])))
+    assert expected and sorted(found.itertuples(index=False, name=None)) == sorted(expected)
+
+
 def test_rows_without_an_id_stay(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (None, None), (3, "a b c d e"), (3, "a b c d e")], "doc_id long, text string")
     rows = sorted(map(tuple, hamming.similar_components(docs).collect()), key=str)
