op11_signature_join: sort shingles instead of hashing them, and shift only the smallest values

Symptom: Making the signatures took 115 s of task time for 0.5 GB of documents, and the same shingle sets are made again for every text that is compared.
Evidence: In a profile of this step np.unique, which builds a hash table, was the largest single cost (82 microseconds a document; a sort and one comparison take 12), followed by shifting and converting 64 values for every shingle.
Fix: Shingles are sorted and repeats dropped by comparing neighbours. Hash values are shifted after the smallest is known, which gives the same value. Sets and signatures are the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1085 -> 739 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9484 -> 5293 s, shuffle 30.37 -> 30.35 GB, spill 3.34 -> 3.80 GB, read 26.64 -> 26.64 GB, longest task 127 -> 34 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 0.6 GB of input CPU 3124 -> 2285 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 115 -> 86 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -57,14 +57,17 @@ def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
     runs = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
     for i in range(size):
         runs = mix(runs * np.uint64(3) + words[i : len(runs) + i])
-    return np.unique(runs)
+    runs.sort()  # np.unique builds a hash table first, which takes several times as long
+    is_new = np.ones(len(runs), bool)
+    is_new[1:] = runs[1:] != runs[:-1]
+    return runs[is_new]
 
 
 def signature(grams: np.ndarray) -> np.ndarray:
-    low = np.full(VALUES, np.iinfo(np.uint32).max, np.uint32)
-    for part in np.array_split(grams, len(grams) // 4096 + 1) if len(grams) else ():
-        np.minimum(low, ((part[:, None] * _SEEDS) >> np.uint64(32)).astype(np.uint32).min(axis=0), out=low)
-    return low.astype(np.uint16)
+    low = np.full(VALUES, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(grams), 1024):
+        np.minimum(low, (_SEEDS[:, None] * grams[start : start + 1024]).min(axis=1), out=low)
+    return (low >> np.uint64(32)).astype(np.uint16)
 
 
 def keys(signatures: np.ndarray) -> np.ndarray:

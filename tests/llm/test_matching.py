@@ -80,6 +80,15 @@ def test_links_that_no_hub_shows_are_found(spark, texts, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == components_of(texts)
 
 
+@pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 3000])
+def test_shingle_sets_are_distinct_and_signatures_cover_all_of_them(n):
+    text = passage(random.Random(n), n)
+    grams = hamming.shingle_set(text + "\n" + text)
+    assert len(grams) == len(shingles(text + "\n" + text)) and grams.tolist() == sorted(set(grams.tolist()))
+    lowest = [min((g * s % (1 << 64) >> 32 for g in grams.tolist()), default=(1 << 32) - 1) for s in hamming._SEEDS.tolist()]
+    assert hamming.signature(grams).tolist() == [v % (1 << 16) for v in lowest]
+
+
 def test_signatures_within_the_distance_always_share_a_key():
     rng = np.random.default_rng(5)
     for _ in range(300):
